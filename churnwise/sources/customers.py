@@ -13,7 +13,7 @@ import hashlib
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.cleaning import binarize_label, coerce_numeric, trim_headers
@@ -67,18 +67,18 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def write_table(df: DataFrame, path: str, name: str | None = None, partition_by=None) -> int:
     """Replace the table at ``path`` with ``df`` and return the number of rows written.
 
-    The row count is observed during the write itself, so the data is scanned
-    once. With ``name`` the stored table is also registered as a temporary view.
+    The count is read from the written files' Parquet footers, so the data is
+    not scanned again. With ``name`` the stored table is also registered as a
+    temporary view.
     """
-    observation = Observation(f"rows_written_{name or 'table'}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = int(observation.get["rows"])
+    stored = df.sparkSession.read.parquet(path)
+    rows = stored.count()
     if name:
-        df.sparkSession.read.parquet(path).createOrReplaceTempView(name)
+        stored.createOrReplaceTempView(name)
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
