@@ -155,7 +155,8 @@ def revenue_at_risk_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_AT_RISK_BY_TIER_SQL = f"""WITH {_SCORES_CTE},
-L AS (SELECT customerID, arg_max(MonthlyCharges, exported_at) AS charge FROM subscribers GROUP BY customerID),
+L AS (SELECT customerID, MonthlyCharges AS charge FROM subscribers
+      QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC) = 1),
 D AS (SELECT run_id, churn_probability,
              CASE WHEN churn_probability >= 0.7 THEN 'high' WHEN churn_probability >= 0.4 THEN 'medium'
                   ELSE 'low' END AS risk_tier, L.charge
