@@ -32,7 +32,8 @@ def validate_score_requests(spark: SparkSession, data_dir: str, output: str | No
     validated = validated_requests(spark, data_dir)
     validated.write.mode("overwrite").partitionBy("valid").parquet(path)
     stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in validated.schema.fields])
+    return stored.select(*[F.col(c).cast("boolean").alias(c) if c == "valid" else F.col(c)
+                           for c in validated.columns])
 
 
 def rejection_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,4 +77,5 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """The committed rows of a partitioned file sink, with the stream's column types
     (partition values come back as text)."""
     stored = spark.read.parquet(sink)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return stored.select(*[F.col(f.name).cast("boolean").alias(f.name) if f.name == "valid" else F.col(f.name)
+                           for f in schema.fields])
