@@ -89,8 +89,3 @@ def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
     checked = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     typed = [F.when(F.col("valid"), F.col(f"_p_{name}")).cast(dtype).alias(name) for name, dtype in FEATURE_FIELDS]
     return checked.select(*keep, "valid", "errors", *typed)
-
-
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with their errors)."""
-    return df.where(F.col("valid")), df.where(~F.col("valid"))

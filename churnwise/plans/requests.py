@@ -64,3 +64,18 @@ def stream_source(data_dir: str, name: str) -> str:
     arrive.
     """
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def rejection_reasons_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests failing on each request field (or on an unreadable body), with
+    their share of all distinct requests, most frequent first."""
+    # Valid requests have no errors, so exploding the error lists needs no
+    # filter on ``valid`` (a filter Catalyst would push into every field's parse).
+    validated = validated_requests(spark, data_dir)
+    total = read_table(spark, data_dir, "score_requests").select("request_id").distinct() \
+        .agg(F.count(F.lit(1))).scalar()
+    failures = validated.select(F.explode("errors").alias("field"))
+    counted = failures.groupBy("field").agg(F.count(F.lit(1)).alias("num_requests"))
+    return counted.withColumn("share_pct", pct_rounded(F.col("num_requests"), total)) \
+        .orderBy(F.desc("num_requests"), "field")
+

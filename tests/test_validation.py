@@ -55,3 +55,16 @@ def test_validation_cases(spark):
     assert got[4].tenure == -4 and got[4].Contract == "month‑to‑month"
     assert got[5].TotalCharges == 1000.0 and got[6].MonthlyCharges == 0.0
     assert all(getattr(got[7], name) is None for name in FEATURE_NAMES)
+
+
+def test_rejection_reasons_sum_to_failures(spark, data_root):
+    from churnwise.plans.requests import rejection_reasons_by_field, validated_requests
+    data_dir = f"{data_root}/sf0.001"
+    reasons = {r.field: r.num_requests for r in rejection_reasons_by_field(spark, data_dir).collect()}
+    validated = validated_requests(spark, data_dir).select("valid", "errors").collect()
+    expected = {}
+    for row in validated:
+        assert row.valid == (len(row.errors) == 0)
+        for field in row.errors:
+            expected[field] = expected.get(field, 0) + 1
+    assert reasons == expected and reasons
