@@ -128,7 +128,7 @@ def fit_layout(train: DataFrame, exclude: Sequence[str] = EXCLUDED, max_levels:
     per categorical column, first level dropped; means of numerics for filling.
 
     Levels are found with one distributed ``distinct`` over the unpivoted
-    categorical columns; only the level lists reach the driver.
+    categorical columns; only the level lists reach the Spark driver.
     """
     roles = feature_roles(train.schema, exclude)
     numeric = [c for c, r, _ in roles if r == "numeric"]

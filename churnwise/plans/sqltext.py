@@ -1,4 +1,4 @@
-"""Pieces of reference SQL (DuckDB dialect) that state what the jobs return.
+"""Pieces of DuckDB check SQL that state what the jobs return.
 
 The jobs' tests run these statements in DuckDB over the same Parquet tables,
 registered as views under their table names, and compare the results.

@@ -43,7 +43,7 @@ def duck(data_root):
 
 def normalise(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9)
+        return "nan" if math.isnan(value) else value
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, dict):
@@ -63,3 +63,22 @@ def sql_rows(con, sql):
     result = con.execute(sql)
     cols = [d[0] for d in result.description]
     return cols, [tuple(normalise(v) for v in row) for row in result.fetchall()]
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(actual, expected):
+    """Equal as multisets, floats within 1e-9."""
+    assert len(actual) == len(expected)
+    for a, b in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert _close(a, b), (a, b)

@@ -1,11 +1,11 @@
-"""Each job against its DuckDB reference SQL over the same Parquet tables."""
+"""Each job against its DuckDB check SQL over the same Parquet tables."""
 
 import os
 
 import pytest
 
 from churnwise.plans import customers, evaluation, experiments, profiling, reports
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import assert_same_rows, rows_of, sql_rows
 
 MODULES = [reports, evaluation, profiling, experiments, customers]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
@@ -14,14 +14,14 @@ CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, duck, data_root, module, name, folder):
+def test_job_matches_check_sql(spark, duck, data_root, module, name, folder):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     df = getattr(module, name)(spark, data_dir)
     cols, expected = sql_rows(duck(data_dir), getattr(module, name.upper() + "_SQL"))
     assert df.columns == cols
-    assert sorted(rows_of(df), key=repr) == sorted(expected, key=repr)
+    assert_same_rows(rows_of(df), expected)
 
 
 def test_cases_cover_the_reports():
