@@ -65,6 +65,9 @@ def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
     The body is parsed once; each field's node and JSON kind are taken in a
     second projection and typed in a third, so no parse is repeated per field.
     """
+    # Constraint inference over the per-field parse expressions below blows up
+    # when a later filter on ``valid`` is planned; it only adds filters, so it is off.
+    df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
     parsed = df.select(*keep, F.call_function("try_parse_json", F.col(body)).alias("_v"))
     nodes = parsed.select(
         *keep,
@@ -89,3 +92,8 @@ def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
     checked = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     typed = [F.when(F.col("valid"), F.col(f"_p_{name}")).cast(dtype).alias(name) for name, dtype in FEATURE_FIELDS]
     return checked.select(*keep, "valid", "errors", *typed)
+
+
+def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows with their errors) of a validated frame."""
+    return df.where(F.col("valid")), df.where(~F.col("valid"))

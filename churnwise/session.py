@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Inferring constraints from the request validator's large parse
+    # expressions grows without bound while planning; it only adds filters.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -68,3 +68,13 @@ def test_rejection_reasons_sum_to_failures(spark, data_root):
         for field in row.errors:
             expected[field] = expected.get(field, 0) + 1
     assert reasons == expected and reasons
+
+
+def test_split_valid_plans_and_partitions(spark, data_root):
+    from churnwise.operators.validation import split_valid
+    from churnwise.plans.requests import validated_requests
+    validated = validated_requests(spark, f"{data_root}/sf0.001")
+    valid, rejected = split_valid(validated)
+    total = validated.count()
+    assert valid.count() + rejected.count() == total
+    assert rejected.where("size(errors) = 0").count() == 0
