@@ -1,15 +1,21 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words are dishes of one restaurant whose base is a spelling model. That model is
-a hierarchy of restaurants for letters (bytes): one for each two preceding
-letters, whose parent knows one preceding letter, then none, then all letters
-alike. Contexts with the same last letter so share a parent. Each table in a
-restaurant sends one customer to its parent, so a word's tables spell it out in
-the letter restaurants. Gibbs sweeps seat all customers again, given everyone
-else's tables; predictive probabilities are averaged over the later sweeps.
-
-Texts are read once and kept as word counts in chunks. Each chunk gets back the
-probabilities of its own words, so no task or broadcast holds the vocabulary.
+Sentences are dishes of one restaurant whose base is a restaurant of words, and
+that one's base is a spelling model: restaurants for letters (bytes), one for
+each two preceding letters, whose parent knows one preceding letter, then none,
+then all letters alike. Contexts with the same last letter so share a parent.
+Text that others have copied is thus foreseen sentence by sentence, other text
+word by word, and new words letter by letter.
+
+Each table in a restaurant sends one customer to its parent, so a word's tables
+spell it out in the letter restaurants. Gibbs sweeps seat all customers of words
+and letters again, given everyone else's tables, and predictive probabilities
+are averaged over the later sweeps. A sentence's customers share one table: the
+chance that its words would bring it up anew is next to nothing.
+
+Texts are read once and kept in chunks of sentences and words. Each chunk gets
+back what it needs to know of its own, so no task or broadcast holds the
+vocabulary.
 """
 
 from __future__ import annotations
@@ -24,13 +30,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_table, stored
-from churnwise.llm.words import mix, slices, split_words
+from churnwise.llm.words import RunHasher, mix, slices, split_words
 
 SWEEPS, BURN_IN = 4, 1
 STRENGTH, LETTER_DISCOUNT, LETTER_STRENGTH = 10.0, 0.5, 5.0
+SENTENCE_DISCOUNT, SENTENCE_STRENGTH = 0.7, 10.0
 CHUNK_BYTES = 16 << 20
 _END = 0x20  # a byte that no word has: the end of a word, and the letters before its first
-_END_WORD = np.uint64(1)  # the end of a text counts as a word without letters
+_TEXT_END = np.uint64(1)  # the end of a text counts as a word without letters
 
 
 def seated_tables(customers: np.ndarray, base: np.ndarray, pull: float | np.ndarray, discount: float, codes: np.ndarray, sweep: int) -> np.ndarray:
@@ -130,30 +137,52 @@ class Seating:
         return seated_tables(counts, spelling, self.pull, self.discount, hashes, self.sweep), spelling
 
 
+_CHUNK = {"held": "boolean", "text_first": "int", "sentences": "int", "sentence_first": "int", "sentence_ids": "long", "sentence_train": "int",
+          "spelled": "binary", "train": "int"}
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk of texts: its distinct words, their counts in training texts, and each text's words."""
+    """One row for each chunk of texts: its distinct words and sentences with their counts in training texts.
+
+    ``words`` has the words of the distinct sentences by their place in
+    ``spelled``, commonest first, as compressed 32-bit integers.
+    """
     part = TaskContext.get().partitionId()
     for n, batch in enumerate(slices(batches, "text", CHUNK_BYTES)):
         words = split_words(batch.column("text"), lower=True)
-        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        text = words.text_of_word()
-        held = batch.column("held_out").to_numpy(zero_copy_only=False)
-        train = np.bincount(which[~held[text]], minlength=len(distinct))
-        pairs, times = np.unique(text * len(distinct) + which, return_counts=True)
-        one = lambda values, kind: pa.array([values], pa.list_(kind))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part << 24 | n]), pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id")),
-             one(held, pa.bool_()), one(np.searchsorted(pairs, np.arange(batch.num_rows + 1) * max(1, len(distinct))).astype(np.int32), pa.int32()),
-             one((pairs % max(1, len(distinct))).astype(np.int32), pa.int32()), one(times.astype(np.int32), pa.int32()),
-             one([words.word(i) for i in first], pa.binary()), one(distinct.view(np.int64), pa.int64()), one(train, pa.int64())],
-            ["chunk", "doc_ids", "held", "first", "words", "times", "spelled", "hashes", "train"])
-
-
-def _vocabulary(chunks: DataFrame) -> DataFrame:
-    """Each word with its training count and its places in the chunks, and the end of texts."""
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("hashes", "spelled", "train")).alias("nth", "word"))
-    return listed.groupBy(F.col("word.hashes").alias("hash")).agg(
-        F.first("word.spelled").alias("spelled"), F.sum("word.train").alias("count"),
+        stream = np.insert(words.hashes, words.first[1:], _TEXT_END)
+        source = np.insert(np.arange(len(words.hashes)), words.first[1:], -1)
+        last = np.insert(np.isin(words.data[words.ends - 1], list(b".!?")), words.first[1:], True)
+        trained = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(words.first) + 1)
+        _, seen, which, counts = np.unique(stream, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        which = rank[which]
+        stops = np.flatnonzero(last)
+        begins = np.r_[0, stops[:-1] + 1]
+        ids, first, sentence = np.unique(RunHasher(stream).runs(begins, stops + 1), return_index=True, return_inverse=True)
+        sizes = stops[first] + 1 - begins[first]
+        offsets = np.r_[0, np.cumsum(sizes)]
+        inner = which[np.repeat(begins[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        lists = {"held": batch.column("held_out"), "text_first": np.r_[0, np.searchsorted(stops, words.first[1:] + np.arange(batch.num_rows)) + 1],
+                 "sentences": sentence, "sentence_first": offsets, "sentence_ids": ids.view(np.int64),
+                 "sentence_train": np.bincount(sentence[trained[stops]], minlength=len(ids)),
+                 "spelled": [words.word(i) if i >= 0 else b"" for i in source[seen[order]]],
+                 "train": np.bincount(which[trained], minlength=len(order))}
+        kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
+        arrays = {c: pa.array(v, kinds[_CHUNK[c]]) if isinstance(v, list) else pa.array(v).cast(kinds[_CHUNK[c]]) if isinstance(v, np.ndarray) else v
+                  for c, v in lists.items()}
+        row = {"chunk": pa.array([part << 24 | n]), "words": pa.array([pa.compress(inner.astype(np.int32).tobytes(), "zstd", asbytes=True)])}
+        row |= {c: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for c, v in ({"doc_ids": batch.column("doc_id")} | arrays).items()}
+        yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
+
+def _gathered(chunks: DataFrame, item: str, count: str) -> DataFrame:
+    """Each distinct word or sentence with its training count, the chunks that train on it and its places in all chunks."""
+    listed = chunks.select("chunk", F.posexplode(F.arrays_zip(item, count)).alias("nth", "one"))
+    return listed.groupBy(F.col(f"one.{item}").alias(item)).agg(
+        F.sum(f"one.{count}").alias("count"), F.count_if(F.col(f"one.{count}") > 0).alias("trained"),
         F.collect_list(F.struct("chunk", "nth")).alias("places"))
 
 
@@ -192,54 +221,63 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
     ``n_known`` counts tokens that occur in training texts. Null texts have only
     an end. Perplexity is ``10 ** (-score / n_tokens)``.
     """
-    spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     chunks = stored(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
-        _chunk_rows, f"chunk long, doc_ids array<{kind}>, held array<boolean>, first array<int>, words array<int>, times array<int>, "
-                     "spelled array<binary>, hashes array<long>, train array<long>"), "chunks")
-    vocabulary = stored(_vocabulary(chunks), "vocabulary")
+        _chunk_rows, f"chunk long, words binary, doc_ids array<{kind}>, " + ", ".join(f"{c} array<{k}>" for c, k in _CHUNK.items())), "chunks")
+    vocabulary = stored(_gathered(chunks, "spelled", "train").withColumn("hash", F.xxhash64("spelled")), "vocabulary")
     known = vocabulary.filter("count > 0")
-    ends = chunks.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).head()[0] or 0
-    n, v, once, twice = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).head()
-    n, v = n + ends, v + (ends > 0)
-    discount = min(0.95, max(0.1, once / (once + 2 * twice) if once else 0.5))
+    n, v, once, twice = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("count") == 1),
+                                  F.count_if(F.col("count") == 2)).head()
+    discount = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
+
+    # A chunk knows the count of a sentence that no other chunk has.
+    shared = stored(_gathered(chunks, "sentence_ids", "sentence_train").filter("size(places) > 1").select("count", "trained", "places"), "sentences")
+    customers, own = chunks.agg(F.sum(F.expr("aggregate(sentence_train, 0L, (a, x) -> a + x)")),
+                                F.sum(F.size(F.filter("sentence_train", lambda x: x > 0)))).head()
+    again = shared.agg(F.sum(F.greatest(F.col("trained") - 1, F.lit(0)))).head()[0]
+    sentence_pull = SENTENCE_STRENGTH + SENTENCE_DISCOUNT * ((own or 0) - (again or 0))
+    sentence_total = SENTENCE_STRENGTH + (customers or 0)
 
-    end_codes, end_first = letter_codes(pa.array([b""], pa.binary()))
-    end = (np.array([_END_WORD]), np.array([ends]), end_codes, end_first)
     letters, tables, kept = None, float(v), []
     for sweep in range(sweeps):
         seating = Seating(letters, STRENGTH + discount * tables, discount, sweep)
         sums = known.select("hash", "spelled", "count").mapInArrow(_letter_customers(seating), "code long, customers double")
         # Rows are distinct runs of three bytes, at most 256**3 however much text there is.
         found = sums.groupBy("code").agg(F.sum("customers").alias("customers")).orderBy("code").toPandas()
-        codes, customers = found["code"].to_numpy(np.int64), found["customers"].to_numpy(np.float64)
-        tables, codes, customers = float(customers[codes < 0].sum()), codes[codes >= 0], customers[codes >= 0]
-        letters = fit_letters(codes, customers, sweep, letters)
-        tables += float(seating(*end)[0].sum())
+        codes, seats = found["code"].to_numpy(np.int64), found["customers"].to_numpy(np.float64)
+        tables, codes, seats = float(seats[codes < 0].sum()), codes[codes >= 0], seats[codes >= 0]
+        letters = fit_letters(codes, seats, sweep, letters)
         if sweep >= burn_in:
             kept.append((seating, letters, STRENGTH + discount * tables))
-    end_score = float(np.log10(np.mean([(ends - s.discount * s(*end)[0][0] + pull * np.exp(fit.log_spelling(end_codes, end_first)[0])) / (STRENGTH + n)
-                                        for s, fit, pull in kept])))
-    base = lambda count: np.log10((count + 0.1) / (n + 0.1 * (v + 1)))
 
-    def scored(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+    def scored(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: texts.column(c).combine_chunks() for c in texts.column_names}
-        nth = words.column("nth").to_numpy()
-        count, score = np.zeros(len(nth)), np.zeros(len(nth))
-        count[nth], score[nth] = words.column("count").to_numpy(), words.column("score").to_numpy()
-        first, which, times = (row[c].flatten().to_numpy() for c in ("first", "words", "times"))
-        sums = lambda values: np.diff(np.r_[0, np.cumsum(values * times)][first])
-        size = len(first) - 1
+        lists = {c: row[c].flatten().to_numpy(zero_copy_only=False) for c in ("text_first", "sentences", "sentence_first", "sentence_train")}
+        words = np.frombuffer(pa.decompress(row["words"][0].as_buffer(), int(lists["sentence_first"][-1]) * 4, "zstd"), np.int32)
+        nth, count, score = (answers.column(c).to_numpy() for c in ("nth", "count", "score"))
+        of_word = ~np.isnan(score)
+        counts, scores = np.zeros((2, int(of_word.sum())))
+        counts[nth[of_word]], scores[nth[of_word]] = count[of_word], score[of_word]
+        repeats = lists["sentence_train"].astype(np.float64)
+        repeats[nth[~of_word]] = count[~of_word]
+        by_sentence = lambda values: np.diff(np.r_[0, np.cumsum(values[words])][lists["sentence_first"]])
+        by_text = lambda values: np.diff(np.r_[0, np.cumsum(values[lists["sentences"]])][lists["text_first"]])
+        with np.errstate(divide="ignore"):
+            copied = np.log(np.maximum(repeats - SENTENCE_DISCOUNT, 0))
+        spoken = np.logaddexp(copied, np.log(sentence_pull) + by_sentence(scores) * np.log(10)) - np.log(sentence_total)
+        base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))
         return pa.table({
-            "doc_id": row["doc_ids"].flatten(), "held_out": row["held"].flatten(), "n_tokens": sums(np.ones(len(which), np.int64)) + 1,
-            "n_known": sums((count[which] > 0).astype(np.int64)) + (ends > 0), "train_tokens": np.full(size, n, np.int64),
-            "base_score": sums(base(count[which])) + base(ends), "score": sums(score[which]) + end_score})
+            "doc_id": row["doc_ids"].flatten(), "held_out": row["held"].flatten(), "n_tokens": by_text(np.diff(lists["sentence_first"]).astype(np.int64)),
+            "n_known": by_text(by_sentence((counts > 0).astype(np.int64))), "train_tokens": np.full(len(lists["text_first"]) - 1, n, np.int64),
+            "base_score": by_text(by_sentence(base)), "score": by_text(spoken / np.log(10))})
 
-    answers = (vocabulary.select("hash", "spelled", "count", "places").mapInArrow(
+    of_words = vocabulary.select("hash", "spelled", "count", "places").mapInArrow(
         _word_scores(kept, n), "places array<struct<chunk:long,nth:int>>, count long, score double")
-        .select(F.explode("places").alias("place"), "count", "score").select("place.chunk", "place.nth", "count", "score"))
-    return (chunks.select("chunk", "doc_ids", "held", "first", "words", "times").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    answers = (of_words.unionByName(shared.select("places", "count", F.lit(float("nan")).alias("score")))
+               .select(F.explode("places").alias("place"), "count", "score").select("place.chunk", "place.nth", "count", "score"))
+    texts = chunks.select("chunk", "words", "doc_ids", "held", "text_first", "sentences", "sentence_first", "sentence_train")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
