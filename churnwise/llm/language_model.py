@@ -2,8 +2,8 @@
 
 Sentences are dishes of one restaurant whose base is a restaurant of words, and
 that one's base is a spelling model: restaurants for letters (bytes), one for
-each two preceding letters, whose parent knows one preceding letter, then none,
-then all letters alike. Contexts with the same last letter so share a parent.
+each three preceding letters, whose parent knows two of them, then one, then
+none. Contexts with the same last letters so share a parent.
 Text that others have copied is thus foreseen sentence by sentence, other text
 word by word, and new words letter by letter.
 
@@ -37,6 +37,8 @@ STRENGTH, LETTER_DISCOUNT, LETTER_STRENGTH = 10.0, 0.5, 5.0
 SENTENCE_DISCOUNT, SENTENCE_STRENGTH = 0.7, 10.0
 CHUNK_BYTES = 16 << 20
 _END = 0x20  # a byte that no word has: the end of a word, and the letters before its first
+_CONTEXT = 27 + np.arange(256) % 5  # what a context tells letters apart by: a-z, the end, and five kinds of others
+_CONTEXT[97:123], _CONTEXT[_END] = np.arange(1, 27), 0
 _TEXT_END = np.uint64(1)  # the end of a text counts as a word without letters
 
 
@@ -65,50 +67,50 @@ def seated_tables(customers: np.ndarray, base: np.ndarray, pull: float | np.ndar
 
 @dataclass
 class Letters:
-    """Predictive letter probabilities: one letter of context dense, two as corrections to it."""
+    """Predictive letter probabilities for two, one and no letters of context, and corrections to the first for three."""
 
-    one: np.ndarray
+    fewer: list[np.ndarray]
     back_off: np.ndarray
     codes: np.ndarray
     extra: np.ndarray
 
     def log_spelling(self, letters: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log probability of each word, given the trigram codes of all words end to end."""
-        if not len(letters):
-            return np.zeros(len(first) - 1)
-        chances = self.back_off[letters >> 8] * self.one[letters >> 8 & 255, letters & 255]
+        """Log probability of each word, given the codes of all words' letters end to end."""
+        contexts = letters >> 8
+        chances = self.back_off[contexts] * self.fewer[0][contexts & 1023, letters & 255]
         if len(self.codes):
             at = np.minimum(np.searchsorted(self.codes, letters), len(self.codes) - 1)
             chances += np.where(self.codes[at] == letters, self.extra[at], 0)
-        return np.add.reduceat(np.log(chances), first[:-1])
+        return np.add.reduceat(np.log(chances), first[:-1]) if len(letters) else np.zeros(0)
 
 
 def fit_letters(codes: np.ndarray, customers: np.ndarray, sweep: int, before: Letters | None) -> Letters:
-    """Seat the customers of all letter restaurants, from two letters of context up to none."""
-    before = before or Letters(np.full((256, 256), 1 / 256), np.ones(1 << 16), np.empty(0, np.int64), np.empty(0))
-    d, strength = LETTER_DISCOUNT, LETTER_STRENGTH
-    contexts = codes >> 8
-    tables = seated_tables(customers, before.one[contexts & 255, codes & 255], strength + d * np.bincount(contexts, minlength=1 << 16)[contexts],
+    """Seat the customers of all letter restaurants, from three letters of context up to none."""
+    d, strength, size = LETTER_DISCOUNT, LETTER_STRENGTH, 1 << 15
+    known = before.fewer if before else [np.full((n, 256), 1 / 256) for n in (1024, 32, 1)]
+    contexts, letters = codes >> 8, codes & 255
+    tables = seated_tables(customers, known[0][contexts & 1023, letters], strength + d * np.bincount(contexts, minlength=size)[contexts],
                            d, codes.astype(np.uint64), sweep)
-    one = np.zeros((256, 256))
-    np.add.at(one, (contexts & 255, codes & 255), tables)
-    pairs = np.arange(1 << 16, dtype=np.uint64).reshape(256, 256)
-    one_tables = seated_tables(one.ravel(), np.tile(before.one.mean(0), 256), strength + d * np.repeat((one > 0).sum(1), 256), d,
-                               pairs.ravel(), sweep).reshape(one.shape)
-    none = one_tables.sum(0)
-    none_tables = seated_tables(none, np.full(256, 1 / 256), strength + d * (none > 0).sum(), d, pairs[0], sweep)
-
-    def predict(counts: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        total, open_ = counts.sum(-1, keepdims=True), tables.sum(-1, keepdims=True)
-        return (counts - d * tables + (strength + d * open_) * parent) / (strength + total)
-    chances = predict(one, one_tables, predict(none, none_tables, np.full(256, 1 / 256)))
-    total = np.bincount(contexts, customers, 1 << 16)
-    return Letters(chances, (strength + d * np.bincount(contexts, tables, 1 << 16)) / (strength + total), codes,
-                   (customers - d * tables) / (strength + total[contexts]))
+    counts = np.zeros((1024, 256))
+    np.add.at(counts, (contexts & 1023, letters), tables)
+    levels = []
+    for parent in (known[1], known[2], np.full((1, 256), 1 / 256)):
+        base = np.tile(parent, (len(counts) // len(parent), 1))
+        seats = seated_tables(counts.ravel(), base.ravel(), strength + d * np.repeat((counts > 0).sum(1), 256), d,
+                              np.arange(counts.size, dtype=np.uint64), sweep).reshape(counts.shape)
+        levels.append((counts, seats))
+        counts = seats.reshape(-1, len(parent), 256).sum(0)  # contexts that differ in their first letter only share a parent
+    fewer, parent = [], np.full((1, 256), 1 / 256)
+    for counts, seats in reversed(levels):
+        open_, total = seats.sum(1, keepdims=True), counts.sum(1, keepdims=True)
+        parent = (counts - d * seats + (strength + d * open_) * np.tile(parent, (len(counts) // len(parent), 1))) / (strength + total)
+        fewer.insert(0, parent)
+    total = strength + np.bincount(contexts, customers, size)
+    return Letters(fewer, (strength + d * np.bincount(contexts, tables, size)) / total, codes, (customers - d * tables) / total[contexts])
 
 
 def letter_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word's letters and its end, the letter with the two before it as one number; and where words begin."""
+    """For each word's letters and its end, the letter and the context of the three before it as one number; and where words begin."""
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     first = offsets - offsets[0] + np.arange(len(words) + 1)
@@ -116,11 +118,13 @@ def letter_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(first[-1], bool)
     inside[first[1:] - 1] = False
     letters[inside] = data
-    before, second = np.full((2, len(letters)), _END, np.int64)
-    before[1:] = letters[:-1]  # a word's last entry is its end, which also stands before the next word
-    second[2:] = letters[:-2]
-    second[first[:-1]] = _END
-    return second << 16 | before << 8 | letters, first
+    kinds, codes = _CONTEXT[letters], letters
+    place = np.arange(len(letters)) - np.repeat(first[:-1], np.diff(first))
+    for back in (1, 2, 3):
+        before = np.zeros_like(kinds)
+        before[back:] = kinds[:-back]
+        codes = codes | np.where(place >= back, before, 0) << 3 + 5 * back
+    return codes, first
 
 
 @dataclass
@@ -242,7 +246,7 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
     for sweep in range(sweeps):
         seating = Seating(letters, STRENGTH + discount * tables, discount, sweep)
         sums = known.select("hash", "spelled", "count").mapInArrow(_letter_customers(seating), "code long, customers double")
-        # Rows are distinct runs of three bytes, at most 256**3 however much text there is.
+        # Rows are pairs of a context and a letter, at most 2**23 however much text there is.
         found = sums.groupBy("code").agg(F.sum("customers").alias("customers")).orderBy("code").toPandas()
         codes, seats = found["code"].to_numpy(np.int64), found["customers"].to_numpy(np.float64)
         tables, codes, seats = float(seats[codes < 0].sum()), codes[codes >= 0], seats[codes >= 0]
