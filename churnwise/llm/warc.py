@@ -139,14 +139,14 @@ _PARSED = pa.schema([*((c, pa.string()) for c in ("record_id", "type", "url", "d
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads, sound = [], []
-        for block, complete, digest in zip(*(batch.column(c).to_pylist() for c in ("block", "complete", "digest"))):
+        for kind, block, complete, digest in zip(*(batch.column(c).to_pylist() for c in ("type", "block", "complete", "digest"))):
             head, _, body = block.partition(_END)
             try:
                 payload = dechunked(body) if "chunked" in _headers(head).get("transfer-encoding", "").lower() else body
             except ValueError:
                 payload, complete = body, False
             payloads.append(payload)
-            sound.append(bool(complete) and (digest is None or digest == payload_digest(payload)))
+            sound.append(bool(complete) and (kind == "revisit" or digest is None or digest == payload_digest(payload)))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("record_id", "type", "url", "digest", "refers_to")),
                                           pa.array(payloads, pa.binary()), pa.array(sound)],
                                          ["record_id", "type", "url", "digest", "refers_to", "payload", "sound"])
@@ -156,8 +156,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Responses and revisits of the archives in ``folder``: ``record_id``, ``type``, ``url``, ``digest``, ``refers_to``, ``payload``, ``sound``.
 
     Segments are grouped by the record they continue and put in order. ``sound``
-    is false where a record or a segment is missing or cut short, or the payload
-    doesn't have its digest. A record that is stored twice is returned once.
+    is false where a record or a segment is missing or cut short, or a response's
+    payload doesn't have its digest. A revisit's digest is that of the page it repeats. A record that is stored twice is returned once.
     """
     kinds = ", ".join(f"{f.name} {k}" for f, k in zip(_PARSED, [*["string"] * 6, "int", "long", "binary", "boolean"]))
     records = (spark.read.text(folder, lineSep=_BETWEEN.decode()).select(F.col("value").cast("binary")).mapInArrow(_parsed, kinds)
