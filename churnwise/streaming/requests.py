@@ -1,9 +1,7 @@
 """Validate (and optionally score) scoring requests as they arrive.
 
 The stream reads request files in arrival order, drops redelivered copies
-of a request_id with state bounded by a watermark on ``received_at`` (a
-redelivery repeats the whole row, arrival time included), validates each
-body with the same expressions as the batch job and appends to one Parquet
+of a request_id however late they come, validates each body with the same expressions as the batch job and appends to one Parquet
 file sink partitioned by ``valid``: ``valid=true`` is the accepted sink and
 ``valid=false`` the quarantine with its errors. The file sink and the
 checkpoint make output exactly-once: a stopped query restarted from its
@@ -21,7 +19,6 @@ from churnwise.operators.validation import validate_records
 from churnwise.sources.tables import SCORE_REQUESTS
 
 REQUEST_KEYS = ("request_id", "customerID", "channel", "received_at")
-DEDUP_DELAY = "2 hours"
 
 
 def read_request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
@@ -38,9 +35,13 @@ def read_request_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def validated_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Deduplicated, validated requests of a request stream."""
-    unique = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+def validated_stream(stream: DataFrame) -> DataFrame:
+    """Deduplicated, validated requests of a request stream.
+
+    The ids of all requests are kept as state, spread over the tasks. A watermark
+    would bound that state, but it drops requests that arrive late for the first time.
+    """
+    unique = stream.dropDuplicates(["request_id"])
     return validate_records(unique, keep=REQUEST_KEYS)
 
 
