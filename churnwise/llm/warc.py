@@ -116,12 +116,15 @@ def _headers(head: bytes) -> dict[str, str]:
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for value in batch.column("value").to_pylist():
-            head, _, rest = value.removeprefix(_VERSION).partition(_END)
+        values = batch.column("value").to_pylist()
+        while values:
+            head, _, rest = values.pop().removeprefix(_VERSION).partition(_END)
             h = _headers(head)
             if "warc-type" not in h:
                 continue
             size = int(h.get("content-length", 0))
+            if rest[size:size + len(_BETWEEN)] == _BETWEEN:  # the reader can miss a boundary that straddles its buffer
+                values.append(rest[size + len(_END):])
             number, total = h.get("warc-segment-number"), h.get("warc-segment-total-length")
             rows.append({"record_id": h.get("warc-record-id", "").strip("<>"), "type": h["warc-type"].lower(), "url": h.get("warc-target-uri"),
                          "digest": h.get("warc-payload-digest", "").partition(":")[2] or None,
