@@ -161,24 +161,20 @@ def balance_check(df: DataFrame, covariates: Sequence[str] = ("MonthlyCharges",)
                   alpha: float = 0.05, treatment: str = TREATMENT, control: str = CONTROL) -> DataFrame:
     """The pooled t test of each pre-treatment covariate between arms;
     ``balanced`` when its p-value is at least ``alpha``."""
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in covariates)
-    long = df.selectExpr(arm, f"stack({len(covariates)}, {pairs}) AS (covariate, _value)")
     is_t = F.col(arm) == treatment
     is_c = F.col(arm) == control
-    x = F.col("_value")
-    agg = long.groupBy("covariate").agg(
-        F.count_if(is_t & x.isNotNull()).alias("_n1"), F.count_if(is_c & x.isNotNull()).alias("_n2"),
-        F.avg(F.when(is_t, x)).alias("treatment_mean"), F.avg(F.when(is_c, x)).alias("control_mean"),
-        F.var_samp(F.when(is_t, x)).alias("_v1"), F.var_samp(F.when(is_c, x)).alias("_v2"))
-    t, dof = _pooled_t(F.col("_n1"), F.col("_n2"), F.col("treatment_mean"), F.col("control_mean"),
-                          F.col("_v1"), F.col("_v2"))
+
+    def figures(name: str) -> Column:
+        x = F.col(name).cast("double")
+        return F.struct(F.lit(name).alias("covariate"),
+                        F.count_if(is_t & x.isNotNull()).alias("n1"), F.count_if(is_c & x.isNotNull()).alias("n2"),
+                        F.avg(F.when(is_t, x)).alias("treatment_mean"), F.avg(F.when(is_c, x)).alias("control_mean"),
+                        F.var_samp(F.when(is_t, x)).alias("v1"), F.var_samp(F.when(is_c, x)).alias("v2"))
+
+    # One aggregation without groups, so that a covariate has its row even if no customer is left.
+    agg = df.agg(F.array(*[figures(c) for c in covariates]).alias("all")).select(F.inline("all"))
+    t, dof = _pooled_t(F.col("n1"), F.col("n2"), F.col("treatment_mean"), F.col("control_mean"), F.col("v1"), F.col("v2"))
+    dof = F.when((F.col("n1") > 0) & (F.col("n2") > 0), dof)
     out = agg.select("covariate", "treatment_mean", "control_mean", t.alias("t_stat"), dof.cast("long").alias("dof"))
     p = t_two_sided(F.col("t_stat"), F.col("dof"))
     return out.withColumn("p_value", p).withColumn("balanced", F.coalesce(F.col("p_value") >= alpha, F.lit(False)))
-
-
-def select_population(df: DataFrame, predicate: Column | None = None,
-                      columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows matching ``predicate``, projected to ``columns``."""
-    out = df if predicate is None else df.where(predicate)
-    return out if columns is None else out.select(*columns)

@@ -3,9 +3,9 @@ split and standardisation.
 
 The layout (numeric columns, then one indicator per categorical level with
 each column's first level dropped) is learned from the training rows and
-applied to any later rows as plain SQL expressions, so training, batch
-scoring and streaming scoring encode a row identically and unseen levels
-simply give zeros.
+applied to any later rows, so training, batch scoring and streaming scoring
+encode a row identically and unseen levels simply give zeros. A column's levels
+are one list in the plan, however many there are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 from fractions import Fraction
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,6 @@ from pyspark.sql import types as T
 from churnwise.operators.ordering import global_positions
 
 EXCLUDED = ("customerID", "Churn", "exported_at")
-# Guard against a free-text column being taken for a category: fitting fails
-# rather than building an unbounded layout.
-MAX_LEVELS = 1000
-
 
 def feature_roles(schema: T.StructType, exclude: Sequence[str] = EXCLUDED) -> list[tuple[str, str, int]]:
     """(column, 'categorical' or 'numeric', position) for every feature column."""
@@ -46,9 +43,6 @@ class Layout:
     numeric: list[str]
     indicators: list[tuple[str, str]]
     fill: dict[str, float] = field(default_factory=dict)
-    # Optional (mean, scale) per input column: inputs are then z-scores and a
-    # missing value becomes 0 (the mean).
-    scaling: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -60,70 +54,26 @@ class Layout:
         out += [(base + i + 1, f"{c}_{lvl}", c, lvl) for i, (c, lvl) in enumerate(self.indicators)]
         return out
 
-    def columns(self, fill_missing: bool = False) -> list[Column]:
-        """One expression per layout position; nulls stay null unless ``fill_missing``."""
-        exprs = []
-        for c in self.numeric:
-            value = F.col(c).cast("double")
-            if fill_missing:
-                value = F.coalesce(value, F.lit(float(self.fill.get(c, 0.0))))
-            exprs.append(value)
-        for c, lvl in self.indicators:
-            exprs.append(F.when(F.col(c) == F.lit(lvl), 1.0).otherwise(0.0))
-        return exprs
-
-    def sql(self, fill_missing: bool = True) -> str:
-        """The layout as a SQL projection over ``__THIS__`` (for a SQLTransformer)."""
-        parts = []
-        for c in self.numeric:
-            value = f"CAST(`{c}` AS DOUBLE)"
-            if fill_missing:
-                value = f"coalesce({value}, CAST({_sql_double(self.fill.get(c, 0.0))} AS DOUBLE))"
-            parts.append(self._scaled(value, _ident(c)))
-        for i, (c, lvl) in enumerate(self.indicators):
-            value = f"CASE WHEN `{c}` = {_sql_string(lvl)} THEN 1.0D ELSE 0.0D END"
-            parts.append(self._scaled(value, f"_f{i}"))
-        return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
-
-    def _scaled(self, value: str, name: str) -> str:
-        if name in self.scaling:
-            mean, scale = self.scaling[name]
-            value = f"({value} - CAST({_sql_double(mean)} AS DOUBLE)) / CAST({_sql_double(scale)} AS DOUBLE)"
-        return f"{value} AS `{name}`"
-
-    def with_scaling(self, train: DataFrame) -> "Layout":
-        """A copy whose inputs are standardised with the training rows' mean and
-        population deviation (scale 1 for a constant input)."""
-        from pyspark.ml.feature import SQLTransformer
-        encoded = SQLTransformer(statement=self.sql()).transform(train)
-        cols = self.input_columns()
-        row = encoded.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                          *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
-        scaling = {}
-        for i, c in enumerate(cols):
-            mean = row[f"m{i}"] or 0.0
-            scale = row[f"s{i}"] or 0.0
-            scaling[c] = (mean, scale if scale > 0 else 1.0)
-        return Layout(self.numeric, self.indicators, self.fill, scaling)
-
-    def input_columns(self) -> list[str]:
-        return [_ident(c) for c in self.numeric] + [f"_f{i}" for i in range(len(self.indicators))]
-
-
-def _ident(name: str) -> str:
-    return f"_n_{name}"
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_double(value: float) -> str:
-    return repr(float(value)) if math.isfinite(value) else "0.0"
-
-
-def fit_layout(train: DataFrame, exclude: Sequence[str] = EXCLUDED, max_levels: int = MAX_LEVELS,
-               with_fill: bool = True) -> Layout:
+    def levels(self) -> dict[str, list[str]]:
+        """The levels with an indicator, by column."""
+        found: dict[str, list[str]] = {}
+        for column, level in self.indicators:
+            found.setdefault(column, []).append(level)
+        return found
+
+    def features(self) -> Column:
+        """The array of doubles in layout order; missing numbers stay null."""
+        parts = [F.array(*[F.col(c).cast("double") for c in self.numeric]).cast("array<double>")]
+        for column, levels in self.levels().items():
+            parts.append(_indicators(column, levels))
+        return F.concat(*parts)
+
+
+def _indicators(column: str, levels: list[str]) -> Column:
+    return F.transform(F.lit(levels), lambda level: F.when(F.col(column) == level, 1.0).otherwise(0.0))
+
+
+def fit_layout(train: DataFrame, exclude: Sequence[str] = EXCLUDED, with_fill: bool = True) -> Layout:
     """Learn the layout from training rows: sorted distinct non-null levels
     per categorical column, first level dropped; means of numerics for filling.
 
@@ -138,10 +88,6 @@ def fit_layout(train: DataFrame, exclude: Sequence[str] = EXCLUDED, max_levels:
         pairs = ", ".join(f"'{c}', `{c}`" for c in categorical)
         long = train.selectExpr(f"stack({len(categorical)}, {pairs}) AS (column_name, level)")
         levels = long.where(F.col("level").isNotNull()).distinct()
-        counts = levels.groupBy("column_name").count().collect()
-        too_many = [r["column_name"] for r in counts if r["count"] > max_levels]
-        if too_many:
-            raise ValueError(f"columns with more than {max_levels} levels: {too_many}")
         found: dict[str, list[str]] = {}
         for r in levels.collect():
             found.setdefault(r["column_name"], []).append(r["level"])
@@ -168,7 +114,7 @@ def layout_table(spark, layout: Layout) -> DataFrame:
 def encode(df: DataFrame, layout: Layout, keep: Sequence[str] = ("customerID", "exported_at", "Churn"),
            name: str = "features") -> DataFrame:
     """Each row as an array of doubles in layout order (null numerics stay null)."""
-    return df.select(*keep, F.array(*layout.columns()).alias(name))
+    return df.select(*keep, layout.features().alias(name))
 
 
 def stratified_split(df: DataFrame, label: str = "Churn", key: Sequence[str] = ("customerID", "exported_at"),
@@ -177,32 +123,56 @@ def stratified_split(df: DataFrame, label: str = "Churn", key: Sequence[str] = (
 
     T = ceil(test_fraction·N) test rows; class c gets floor(T·n_c/N) plus one
     of the leftover rows when its fractional part is among the largest. Within
-    each class the rows with the smallest seeded hash of their key are the
-    test rows; positions come from range-partitioned running counts, so the
-    choice does not depend on partitioning and no class lands in one task.
+    each class the rows with the smallest seeded draw, a hash of their key, are
+    the test rows. The draw at which a class's quota is reached is found by
+    counting, so rows are neither sorted nor shuffled. Only rows that share this
+    very draw, such as copies of one row, are put in order if some of them must stay.
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     total = sum(counts.values())
-    test_total = math.ceil(Fraction(str(test_fraction)) * total)
-    quotas = _largest_remainder(counts, test_total, total)
-    draw = F.xxhash64(F.lit(f"split:{seed}"), *[F.col(k) for k in key])
-    ordered = df.withColumn("_draw", draw)
-    order = [F.asc_nulls_last(label), F.asc("_draw"), *[F.asc(k) for k in key]]
-    positioned = global_positions(ordered, order, "_position")
-    earlier = {}
-    running = 0
-    for cls in sorted(counts, key=lambda v: (v is None, v)):
-        earlier[cls] = running
-        running += counts[cls]
-    start = F.lit(0).cast("long")
-    quota = F.lit(0).cast("long")
-    for cls in counts:
-        match = F.col(label).isNull() if cls is None else (F.col(label) == cls)
-        start = F.when(match, F.lit(earlier[cls])).otherwise(start)
-        quota = F.when(match, F.lit(quotas[cls])).otherwise(quota)
-    in_class = F.col("_position") - start
-    return positioned.withColumn(name, F.when(in_class <= quota, "test").otherwise("train")) \
-        .drop("_draw", "_position")
+    quotas = _largest_remainder(counts, math.ceil(Fraction(str(test_fraction)) * total), total)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"split:{seed}"), *[F.col(k) for k in key]), 1)
+    drawn = df.withColumn("_draw", draw)
+    cuts = _draws_at(drawn, label, {c: q for c, q in quotas.items() if q})
+    test, shared = F.lit(False), F.lit(False)
+    for cls, (at, wanted, tied) in cuts.items():
+        same = F.col(label).eqNullSafe(F.lit(cls))
+        whole = wanted == tied
+        test = test | (same & (F.col("_draw") <= at if whole else F.col("_draw") < at))
+        if not whole:
+            shared = shared | (same & (F.col("_draw") == at))
+    out = drawn.withColumn(name, F.when(test, "test").otherwise("train"))
+    partly = {cls: wanted for cls, (_, wanted, tied) in cuts.items() if wanted < tied}
+    if partly:
+        parts = [out.where(~shared)]
+        for cls, wanted in partly.items():
+            ties = drawn.where(F.col(label).eqNullSafe(F.lit(cls)) & (F.col("_draw") == cuts[cls][0]))
+            placed = global_positions(ties, [F.asc(k) for k in key], "_position")
+            parts.append(placed.withColumn(name, F.when(F.col("_position") <= wanted, "test").otherwise("train")).drop("_position"))
+        out = reduce(DataFrame.unionByName, parts)
+    return out.drop("_draw")
+
+
+def _draws_at(drawn: DataFrame, label: str, quotas: dict, bits: int = 63, step: int = 16) -> dict:
+    """Per class: the draw of its quota-th row, how many rows with this draw fall within the quota, and how many have it.
+
+    Each pass counts the rows by the next bits of their draw, at most 2**step
+    counts a class, and goes on within the group that holds the quota-th row.
+    """
+    found = {cls: (0, quota, 0) for cls, quota in quotas.items()}
+    while bits and found:
+        lower = max(0, bits - step)
+        inside = reduce(Column.__or__, [F.col(label).eqNullSafe(F.lit(c)) & (F.shiftright("_draw", bits) == prefix)
+                                        for c, (prefix, _, _) in found.items()])
+        groups = drawn.where(inside).groupBy(label, F.shiftright("_draw", lower).alias("prefix")).count().collect()
+        for cls, (_, wanted, _) in list(found.items()):
+            for prefix, count in sorted((r["prefix"], r["count"]) for r in groups if r[label] == cls):
+                if wanted <= count:
+                    found[cls] = (prefix, wanted, count)
+                    break
+                wanted -= count
+        bits = lower
+    return found
 
 
 def _largest_remainder(counts: dict, test_total: int, total: int) -> dict:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.operators.ordering import running_totals
+from churnwise.operators.ordering import global_positions, running_totals
+from churnwise.session import small_side
 
 # Decision thresholds on the unrounded probability.
 PREDICTION_THRESHOLD = 0.5
@@ -137,3 +138,21 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     """
     window = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(window).cast("int")).where(F.col(name) <= k)
+
+
+def lift_by_decile(df: DataFrame, by: str = "run_id", label: str = "Churn", score: str = "churn_probability",
+                   key: str = "customerID") -> DataFrame:
+    """Per group and tenth of its rows by descending score: size, churners, mean score, rate, captured share and lift."""
+    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn("_before", F.sum("_n").over(Window.orderBy(by)) - F.col("_n"))
+    placed = global_positions(df, [F.asc(by), F.desc(score), F.asc(key)], "_position").join(small_side(sizes), by)
+    decile = F.call_function("div", (F.col("_position") - F.col("_before") - 1) * 10, F.col("_n")) + 1
+    grouped = placed.groupBy(by, decile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("num_customers"), F.sum(label).alias("num_churned"), F.avg(score).alias("avg_probability"))
+    run = Window.partitionBy(by)
+    churned = F.sum("num_churned").over(run)
+    rate = F.col("num_churned") / F.col("num_customers")
+    return grouped.select(
+        by, "decile", "num_customers", "num_churned", "avg_probability", rate.alias("churn_rate"),
+        F.try_divide(F.sum("num_churned").over(run.orderBy("decile")), churned).alias("captured_share"),
+        F.try_divide(rate, churned / F.sum("num_customers").over(run)).alias("lift"))

@@ -1,10 +1,9 @@
 """Classifier training, scoring, storage and importance.
 
-A trained model is one MLlib ``PipelineModel``: a SQL projection holding the
-learned layout (and, for the network, the input scaling), a vector
-assembler and the classifier. Saving the pipeline therefore saves the
-layout with the model, and every input - a batch, one row or a stream - is
-encoded by the same stored expressions.
+A trained model is one MLlib ``PipelineModel``: the learned layout, for the
+network also the input scaling, and the classifier. Saving the pipeline
+therefore saves the layout with the model, and every input - a batch, one row
+or a stream - is encoded by the same stored stages.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import json
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +31,35 @@ NEURAL_NET_HIDDEN = (64, 32)
 NEURAL_NET_EPOCHS = 40
 
 
-def _prepare(layout: Layout) -> list:
-    return [SQLTransformer(statement=layout.sql()),
-            VectorAssembler(inputCols=layout.input_columns(), outputCol="features", handleInvalid="keep")]
+def _prepare(train: DataFrame, layout: Layout, scaled: bool) -> list:
+    """The fitted stages that turn clean rows into the layout's vector, z-scored if ``scaled``."""
+    derived = [f"coalesce(CAST(`{c}` AS DOUBLE), {float(layout.fill.get(c, 0.0))!r}D) AS `_n_{c}`" for c in layout.numeric]
+    levels = layout.levels()
+    # MLlib names a vector's parts by their levels and refuses an empty name, so each level gets a prefix.
+    derived += [f"concat('=', `{c}`) AS `_c_{c}`" for c in levels]
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *derived])} FROM __THIS__")]
+    # The dropped first level, unseen levels and null share one last index, which the encoder leaves out.
+    stages += [StringIndexerModel.from_labels([f"={level}" for level in found], f"_c_{c}", f"_i_{c}", "keep")
+               for c, found in levels.items()]
+    one_hot = [f"_h_{c}" for c in levels]
+    if levels:
+        encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in levels], outputCols=one_hot, dropLast=True)
+        stages.append(encoder.fit(PipelineModel(stages=stages).transform(train)))
+    name = "_unscaled" if scaled else "features"
+    stages.append(VectorAssembler(inputCols=[f"_n_{c}" for c in layout.numeric] + one_hot, outputCol=name, handleInvalid="keep"))
+    if scaled:
+        scaler = StandardScaler(withMean=True, withStd=True, inputCol=name, outputCol="features")
+        stages.append(scaler.fit(PipelineModel(stages=stages).transform(train)))
+    return stages
+
+
+def in_fixed_places(train: DataFrame, key: tuple[str, ...] = ("customerID", "exported_at"), rows_per_task: int = 200_000) -> DataFrame:
+    """``train`` dealt out and ordered by its key alone.
+
+    Row sampling and float sums depend on which rows share a task. With fixed
+    places, the same rows and seed give the same model wherever it is trained.
+    """
+    return train.repartition(-(-train.count() // rows_per_task) or 1, *key).sortWithinPartitions(*key)
 
 
 def _labelled(df: DataFrame, label: str) -> DataFrame:
@@ -52,13 +77,15 @@ def class_weights(train: DataFrame, label: str = LABEL, name: str = "class_weigh
 
 
 def fit_classifier(train: DataFrame, layout: Layout, estimator, label: str = LABEL,
-                   weight_col: str | None = None) -> PipelineModel:
+                   weight_col: str | None = None, scaled: bool = False) -> PipelineModel:
     """Fit ``estimator`` on the encoded training rows; return the whole pipeline."""
-    stages = _prepare(layout)
-    prepared = PipelineModel(stages=stages).transform(_labelled(train, label))
+    stages = _prepare(train, layout, scaled)
+    kept = ["features", "label", *([weight_col] if weight_col else [])]
+    prepared = PipelineModel(stages=stages).transform(_labelled(in_fixed_places(train), label)).select(*kept).persist()
     if weight_col:
         estimator = estimator.setWeightCol(weight_col)
     model = estimator.setFeaturesCol("features").setLabelCol("label").fit(prepared)
+    prepared.unpersist()
     return PipelineModel(stages=[*stages, model])
 
 
@@ -105,8 +132,7 @@ def save_model(model: PipelineModel, layout: Layout, path: str) -> None:
     """Store the pipeline and, beside it, the layout's feature names."""
     model.write().overwrite().save(path)
     meta = {"features": layout.names, "numeric": layout.numeric,
-            "indicators": [list(p) for p in layout.indicators], "fill": layout.fill,
-            "scaling": {k: list(v) for k, v in layout.scaling.items()}}
+            "indicators": [list(p) for p in layout.indicators], "fill": layout.fill}
     write_text(f"{path}/layout.json", json.dumps(meta))
 
 
@@ -114,8 +140,7 @@ def load_model(path: str) -> tuple[PipelineModel, Layout]:
     """The stored pipeline and its layout."""
     model = PipelineModel.load(path)
     meta = json.loads(read_text(f"{path}/layout.json"))
-    layout = Layout(meta["numeric"], [tuple(p) for p in meta["indicators"]], meta["fill"],
-                    {k: tuple(v) for k, v in meta["scaling"].items()})
+    layout = Layout(meta["numeric"], [tuple(p) for p in meta["indicators"]], meta["fill"])
     return model, layout
 
 

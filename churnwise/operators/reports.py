@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.rounding import MONEY, exact_mean, exact_sum, pct_rounded, round_half_away
 from churnwise.operators.ordering import global_positions, tile_of_position
+from churnwise.session import small_side
 
 # Tenure cohorts: inclusive upper bounds in months and their labels.
 TENURE_BOUNDS = [6, 12, 24, 48]
@@ -28,14 +29,6 @@ def _by(by: str | Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def rate_columns(label: str = "Churn", churned_name: str | None = None) -> list[Column]:
-    """num_customers, optionally the churned count, and churn_rate_pct."""
-    cols = [F.count(F.lit(1)).alias("num_customers")]
-    if churned_name:
-        cols.append(F.coalesce(F.sum(label), F.lit(0)).cast("long").alias(churned_name))
-    return cols
-
-
 def _with_rate(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("churn_rate_pct", pct_rounded(F.col("_churned"), F.col("num_customers")))
 
@@ -245,12 +238,13 @@ def segment_deviation(df: DataFrame, by: Sequence[str] = ("Contract", "InternetS
                       tiebreak: Sequence[str] = ("exported_at",), k: int = 20) -> DataFrame:
     """Each row's value against its segment's exact mean; the k largest gaps.
 
-    Segment means are one aggregated row per segment, joined back to the rows;
-    adaptive execution broadcasts that side when its measured size is small.
+    Segment means are one aggregated row per segment, broadcast to the rows if
+    they are few, so that a segment with a large share of the rows is not shuffled.
     """
     keys = _by(by)
     means = df.groupBy(*keys).agg(exact_mean(F.col(col)).alias("_mean"))
     renamed = means.withColumnsRenamed({k_: f"_m_{k_}" for k_ in keys})
+    renamed = small_side(renamed)
     joined = df.join(renamed, [df[k_].eqNullSafe(renamed[f"_m_{k_}"]) for k_ in keys], "inner")
     out = joined.select(
         key, *keys, col, *tiebreak,
@@ -265,13 +259,24 @@ def assign_tiles(df: DataFrame, col: str = "tenure", key: str = "customerID",
                  name: str = "tenure_quartile") -> DataFrame:
     """Equal-count tiles over (col nulls first, key, tiebreak), as SQL ``ntile``.
 
-    Positions come from range-partitioned running counts, not from a
-    single-partition window.
+    Rows are counted per value of ``col``. Only the values at which one tile ends
+    and the next begins have their rows put in order; all others lie in one tile.
     """
+    total = df.count()
+    every = Window.orderBy(F.asc_nulls_first("_value"))
+    spans = (df.groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_end", F.sum("_n").over(every))
+             .withColumn("_first", tile_of_position(F.col("_end") - F.col("_n") + 1, F.lit(total), n))
+             .withColumn("_last", tile_of_position(F.col("_end"), F.lit(total), n))
+             # Rows before this value that are not put in order.
+             .withColumn("_passed", F.sum(F.when(F.col("_first") == F.col("_last"), F.col("_n")).otherwise(0)).over(every)))
+    spans = small_side(spans.drop("_n", "_end"))
+    placed = df.join(spans, df[col].eqNullSafe(spans["_value"])).drop("_value")
+    whole = placed.where("_first = _last").withColumn(name, F.col("_first"))
     order = [F.asc_nulls_first(col), F.asc(key), *[F.asc(c) for c in tiebreak]]
-    positioned = global_positions(df, order, "_position")
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return positioned.withColumn(name, tile_of_position(F.col("_position"), total, n)).drop("_position")
+    cut = global_positions(placed.where("_first <> _last"), order, "_position")
+    cut = cut.withColumn(name, tile_of_position(F.col("_position") + F.col("_passed"), F.lit(total), n))
+    return whole.select(*df.columns, name).unionByName(cut.select(*df.columns, name))
 
 
 def tile_rate(df: DataFrame, col: str = "tenure", key: str = "customerID", label: str = "Churn",

@@ -1,7 +1,7 @@
 """Validation of scoring request bodies.
 
-A body is parsed once into a VARIANT; each of the 19 request fields is then
-typed by the JSON kind it was sent as, with Spark expressions only:
+A body is parsed once; each of the 19 request fields is then typed by the JSON
+kind it was sent as, with Spark expressions only:
 
 * integer fields (SeniorCitizen, tenure): a JSON integer, a number with a
   zero fraction, true/false (1/0), or text of an optional sign and digits
@@ -11,7 +11,7 @@ typed by the JSON kind it was sent as, with Spark expressions only:
 * text fields: a JSON string, kept exactly.
 
 A field that is missing, null or of another kind fails. Ranges and levels are
-not checked. A body that is null or not a JSON object fails as ``body``.
+not checked. A repeated field has its last value. A body that is null or not a JSON object fails as ``body``.
 """
 
 from __future__ import annotations
@@ -23,75 +23,69 @@ from pyspark.sql import types as T
 from churnwise.functions.cleaning import INTEGER_TEXT, parse_decimal, strip_space
 from churnwise.sources.tables import FEATURE_FIELDS
 
-_INTEGER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
-_NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# Strict JSON only; a repeated field takes its last value.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
-def _get(v: Column, path: str, dtype: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(path), F.lit(dtype))
+def _get(v: Column, dtype: str) -> Column:
+    return F.call_function("try_variant_get", v, F.lit("$"), F.lit(dtype))
 
 
-def _kind(node: Column) -> Column:
-    return F.call_function("schema_of_variant", node)
+def _is_fraction(kind: Column) -> Column:
+    return kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
 def _parse_int(node: Column, kind: Column) -> Column:
-    as_double = _get(node, "$", "double")
+    as_double = _get(node, "double")
     whole_number = (as_double == F.floor(as_double)) & (as_double >= _INT_MIN) & (as_double <= _INT_MAX)
-    text = strip_space(_get(node, "$", "string"))
-    return (F.when(kind.rlike(_INTEGER_KINDS), _get(node, "$", "int"))
-            .when(kind.rlike(r"^(DECIMAL.*|DOUBLE|FLOAT)$") & whole_number, as_double.cast("int"))
-            .when(kind == "BOOLEAN", _get(node, "$", "boolean").cast("int"))
+    text = strip_space(_get(node, "string"))
+    return (F.when(kind.isin(*_INTEGER_KINDS), _get(node, "int"))
+            .when(_is_fraction(kind) & whole_number, as_double.cast("int"))
+            .when(kind == "BOOLEAN", _get(node, "boolean").cast("int"))
             .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("int")))
 
 
 def _parse_number(node: Column, kind: Column) -> Column:
-    as_double = _get(node, "$", "double")
+    as_double = _get(node, "double")
     finite = F.abs(as_double) < F.lit(float("inf"))
-    return (F.when(kind.rlike(_NUMBER_KINDS) & finite, as_double)
-            .when(kind == "BOOLEAN", _get(node, "$", "boolean").cast("int").cast("double"))
-            .when(kind == "STRING", parse_decimal(_get(node, "$", "string"))))
+    return (F.when((kind.isin(*_INTEGER_KINDS) | _is_fraction(kind)) & finite, as_double)
+            .when(kind == "BOOLEAN", _get(node, "boolean").cast("int").cast("double"))
+            .when(kind == "STRING", parse_decimal(_get(node, "string"))))
 
 
 def _parse_text(node: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", _get(node, "$", "string"))
+    return F.when(kind == "STRING", _get(node, "string"))
 
 
-def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+def parsed_fields(body: Column) -> Column:
+    """The 19 fields of a request body as JSON values; null if the body is not a JSON object."""
+    schema = ", ".join(f"{name} VARIANT" for name, _ in FEATURE_FIELDS) + ", _broken STRING"
+    return F.when(body.rlike(r"^[ \t\r\n]*\{"), F.from_json(body, schema, _STRICT))
+
+
+def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = (), sent: tuple[str, ...] = ()) -> DataFrame:
     """Add ``valid``, ``errors`` (failing field names, ascending) and the 19
     typed fields (null unless the record is valid) to ``keep`` columns.
 
-    The body is parsed once; each field's node and JSON kind are taken in a
-    second projection and typed in a third, so no parse is repeated per field.
+    ``sent`` names fields to return also as ``sent_<name>``: typed, whatever the
+    other fields are.
     """
-    # Constraint inference over the per-field parse expressions below blows up
-    # when a later filter on ``valid`` is planned; it only adds filters, so it is off.
-    df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    parsed = df.select(*keep, F.call_function("try_parse_json", F.col(body)).alias("_v"))
-    nodes = parsed.select(
-        *keep,
-        F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_object"),
-        *[F.call_function("variant_get", F.col("_v"), F.lit(f"$.{name}")).alias(f"_n_{name}")
-          for name, _ in FEATURE_FIELDS])
-    kinds = nodes.select(*keep, "_object", *[F.col(f"_n_{name}") for name, _ in FEATURE_FIELDS],
-                         *[_kind(F.col(f"_n_{name}")).alias(f"_k_{name}") for name, _ in FEATURE_FIELDS])
-    values = []
-    for name, dtype in FEATURE_FIELDS:
-        node, kind = F.col(f"_n_{name}"), F.col(f"_k_{name}")
-        if isinstance(dtype, T.IntegerType):
-            values.append(_parse_int(node, kind).alias(f"_p_{name}"))
-        elif isinstance(dtype, T.DoubleType):
-            values.append(_parse_number(node, kind).alias(f"_p_{name}"))
-        else:
-            values.append(_parse_text(node, kind).alias(f"_p_{name}"))
-    staged = kinds.select(*keep, "_object", *values)
-    field_errors = F.array_sort(F.array_compact(F.array(
-        *[F.when(F.col(f"_p_{name}").isNull(), F.lit(name)) for name, _ in FEATURE_FIELDS])))
-    errors = F.when(F.col("_object"), field_errors).otherwise(F.array(F.lit("body")))
-    checked = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-    typed = [F.when(F.col("valid"), F.col(f"_p_{name}")).cast(dtype).alias(name) for name, dtype in FEATURE_FIELDS]
-    return checked.select(*keep, "valid", "errors", *typed)
+    kinds = {T.IntegerType: _parse_int, T.DoubleType: _parse_number, T.StringType: _parse_text}
+    parsed = df.select(*keep, parsed_fields(F.col(body)).alias("_sent"))
+    typed = F.struct(*[
+        kinds[type(dtype)](F.col(f"_sent.{name}"), F.call_function("schema_of_variant", F.col(f"_sent.{name}"))).alias(name)
+        for name, dtype in FEATURE_FIELDS])
+    # Spark does not move a later filter on ``valid`` below a random value. It would parse each body again for every field there.
+    readable = F.col("_sent").isNotNull() & F.col("_sent._broken").isNull() & (F.rand(0) >= 0)
+    staged = parsed.select(*keep, F.when(readable, typed).alias("_typed"))
+    failing = F.array_sort(F.array_compact(F.array(
+        *[F.when(F.col(f"_typed.{name}").isNull(), F.lit(name)) for name, _ in FEATURE_FIELDS])))
+    checked = staged.select(*keep, "_typed", F.when(F.col("_typed").isNull(), F.array(F.lit("body"))).otherwise(failing).alias("errors"))
+    valid = F.size("errors") == 0
+    return checked.select(*keep, *[F.col(f"_typed.{name}").alias(f"sent_{name}") for name in sent], valid.alias("valid"), "errors",
+                          *[F.when(valid, F.col(f"_typed.{name}")).cast(dtype).alias(name) for name, dtype in FEATURE_FIELDS])
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.plans.sqltext import CLEAN_CUSTOMERS_CTE as _C
-from churnwise.session import work_path
+from churnwise.session import source_tag, work_path
 from churnwise.sources import customers as CU
 from churnwise.sources.export import read_csv_table, write_csv_table
 
@@ -21,7 +21,7 @@ LOAD_CUSTOMER_SNAPSHOT_SQL = f"WITH {_C}\nSELECT * FROM C"
 def export_customer_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the clean rows as CSV files with a header and return them read back."""
     clean = CU.read_customers(spark, data_dir)
-    path = output or work_path(spark, "exports", CU._source_tag(data_dir), "customers_csv")
+    path = output or work_path(spark, "exports", source_tag(spark, data_dir), "customers_csv")
     write_csv_table(clean, path)
     return read_csv_table(spark, path, clean.schema)
 
@@ -36,3 +36,17 @@ def upsert_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_LATEST_CUSTOMERS_SQL = f"""WITH {_C}
 SELECT * FROM C QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC) = 1"""
+
+
+HOUSEHOLDS_SQL = """SELECT Partner, Dependents, count(*) AS num_customers, sum(Churn) AS num_churned,
+       avg(TotalCharges) AS avg_total_charges
+FROM customers GROUP BY Partner, Dependents"""
+
+
+def query_stored_customers(spark: SparkSession, data_dir: str, statement: str = HOUSEHOLDS_SQL) -> DataFrame:
+    """The result of an analyst's own SQL over the stored ``customers`` table."""
+    CU.stored_customers(spark, data_dir).createOrReplaceTempView("customers")
+    return spark.sql(statement)
+
+
+QUERY_STORED_CUSTOMERS_SQL = f"WITH {_C}, customers AS (SELECT * FROM C) {HOUSEHOLDS_SQL}"

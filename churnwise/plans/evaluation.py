@@ -165,3 +165,18 @@ SELECT run_id, risk_tier, count(*) AS num_customers, avg(churn_probability) AS a
        coalesce(CAST(sum(CAST(round(charge * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000, 0)
            AS monthly_charges_at_risk
 FROM D GROUP BY run_id, risk_tier ORDER BY run_id, risk_tier"""
+
+
+def lift_by_risk_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the churners held by each tenth of the customers, riskiest first."""
+    return M.lift_by_decile(holdout_scores(spark, data_dir))
+
+
+LIFT_BY_RISK_DECILE_SQL = f"""WITH {_SCORES_CTE},
+D AS (SELECT *, CAST(1 + (10 * (row_number() OVER (PARTITION BY run_id ORDER BY churn_probability DESC, customerID) - 1))
+                         // count(*) OVER (PARTITION BY run_id) AS INT) AS decile FROM S),
+G AS (SELECT run_id, decile, count(*) AS n, sum(Churn) AS c, avg(churn_probability) AS p FROM D GROUP BY ALL)
+SELECT run_id, decile, n AS num_customers, CAST(c AS BIGINT) AS num_churned, p AS avg_probability, c / n AS churn_rate,
+       sum(c) OVER (PARTITION BY run_id ORDER BY decile) / nullif(sum(c) OVER (PARTITION BY run_id), 0) AS captured_share,
+       (c / n) / nullif(sum(c) OVER (PARTITION BY run_id) / sum(n) OVER (PARTITION BY run_id), 0) AS lift
+FROM G"""

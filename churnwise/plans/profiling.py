@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import profiling as P
 from churnwise.plans.sqltext import CLEAN_CUSTOMERS_CTE as _C
 from churnwise.plans.sqltext import rounded_ratio as _ratio
-from churnwise.session import work_path
-from churnwise.sources.customers import _source_tag, read_customers, write_table
+from churnwise.session import source_tag, work_path
+from churnwise.sources.customers import read_customers, write_table
 
 CATEGORY_COLUMNS = ["Contract", "InternetService", "PaymentMethod", "TechSupport"]
 NUMERIC_COLUMNS = ["tenure", "MonthlyCharges", "TotalCharges", "Churn"]
@@ -100,7 +100,7 @@ def profile_customer_table(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns one row per profile: name, rows stored and location.
     """
-    base = output or work_path(spark, "profiles", _source_tag(data_dir))
+    base = output or work_path(spark, "profiles", source_tag(spark, data_dir))
     parts = []
     for name, job in PROFILES.items():
         path = f"{base}/{name}"

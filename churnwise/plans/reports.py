@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions.rounding import pct_rounded
 from churnwise.operators import reports as R
 from churnwise.plans.sqltext import CLEAN_CUSTOMERS_CTE as _C
 from churnwise.plans.sqltext import mean as _mean
 from churnwise.plans.sqltext import micro as _micro
 from churnwise.plans.sqltext import pct as _pct
 from churnwise.plans.sqltext import rounded_ratio as _ratio
-from churnwise.session import work_path
-from churnwise.sources.customers import _source_tag, read_customers, write_table
+from churnwise.session import source_tag, work_path
+from churnwise.sources.customers import current_customers, read_customers, write_table
+from churnwise.sources.tables import read_table
 
 MONTH_TO_MONTH = "Month-to-month"
 
@@ -320,7 +322,7 @@ def churn_report_suite(spark: SparkSession, data_dir: str, output: str | None =
     Returns one row per report: its name, the rows stored and the table's
     location, read back from the stored tables.
     """
-    base = output or work_path(spark, "reports", _source_tag(data_dir))
+    base = output or work_path(spark, "reports", source_tag(spark, data_dir))
     parts = []
     for name, job in SUITE.items():
         path = f"{base}/{name}"
@@ -331,3 +333,38 @@ def churn_report_suite(spark: SparkSession, data_dir: str, output: str | None =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def monthly_export_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per calendar month (UTC) of export, each customer's latest export in the month counting."""
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / 86_400_000_000).cast("int")), "month")
+    latest = (read_customers(spark, data_dir).groupBy("customerID", month.alias("month"))
+              .agg(F.max_by("Churn", "exported_at").alias("Churn")))
+    return (latest.groupBy("month").agg(F.count(F.lit(1)).alias("num_customers"), F.sum("Churn").alias("num_churned"))
+            .withColumn("churn_rate_pct", pct_rounded(F.col("num_churned"), F.col("num_customers"))).orderBy("month"))
+
+
+MONTHLY_EXPORT_CHURN_TREND_SQL = f"""WITH {_C},
+L AS (SELECT customerID, CAST(date_trunc('month', exported_at) AS DATE) AS month, arg_max(Churn, exported_at) AS Churn
+      FROM C GROUP BY ALL)
+SELECT month, count(*) AS num_customers, CAST(sum(Churn) AS BIGINT) AS num_churned, {_pct("sum(Churn)", "count(*)")} AS churn_rate_pct
+FROM L GROUP BY month"""
+
+
+def churn_by_ticket_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by how many support tickets a customer had opened by the time of their latest export."""
+    current = current_customers(spark, data_dir).select("customerID", "exported_at", "Churn")
+    opened = read_table(spark, data_dir, "support_tickets").groupBy("customerID", "opened_at").agg(F.count(F.lit(1)).alias("n"))
+    counts = (opened.join(current, "customerID").where("opened_at <= exported_at")
+              .groupBy("customerID").agg(F.sum("n").alias("num_tickets")))
+    return (current.join(counts, "customerID", "left").groupBy(F.coalesce("num_tickets", F.lit(0)).alias("num_tickets"))
+            .agg(F.count(F.lit(1)).alias("num_customers"), F.sum("Churn").alias("num_churned"))
+            .withColumn("churn_rate_pct", pct_rounded(F.col("num_churned"), F.col("num_customers"))).orderBy("num_tickets"))
+
+
+CHURN_BY_TICKET_COUNT_SQL = f"""WITH {_C},
+U AS (SELECT * FROM C QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC) = 1),
+N AS (SELECT U.customerID, any_value(U.Churn) AS Churn, count(t.ticket_id) AS num_tickets
+      FROM U LEFT JOIN support_tickets t ON t.customerID = U.customerID AND t.opened_at <= U.exported_at GROUP BY U.customerID)
+SELECT num_tickets, count(*) AS num_customers, CAST(sum(Churn) AS BIGINT) AS num_churned, {_pct("sum(Churn)", "count(*)")} AS churn_rate_pct
+FROM N GROUP BY num_tickets"""

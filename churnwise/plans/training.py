@@ -2,15 +2,16 @@
 
 The split is the seeded stratified 80/20 split of all clean rows; layouts
 are learned from the training rows only. Trained models are stored under
-the shared work folder, keyed by input, and reused by the scoring jobs.
+the shared work folder under a name made from the rows' contents and the
+parameters: the scoring jobs reuse them, and changed data is trained on anew.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from churnwise.functions.rounding import ratio_rounded
 from churnwise.operators import features as FE
 from churnwise.operators import metrics as M
 from churnwise.operators import models as MO
-from churnwise.session import work_path
-from churnwise.sources.customers import _source_tag, read_customers
+from churnwise.session import source_tag, work_path
+from churnwise.sources.customers import read_customers
 
 NUMERIC_INPUTS = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 MODEL_KINDS = ("boosted_trees", "random_forest", "neural_net")
@@ -74,7 +75,7 @@ def _estimator(kind: str, layout: FE.Layout, params: dict | None = None):
     if kind == "random_forest":
         return MO.random_forest(**params)
     if kind == "neural_net":
-        return MO.neural_net(len(layout.input_columns()), **params)
+        return MO.neural_net(len(layout.names), **params)
     raise ValueError(kind)
 
 
@@ -82,42 +83,47 @@ def train_model(train: DataFrame, kind: str, params: dict | None = None):
     """Learn the layout on ``train`` and fit one model kind; (pipeline, layout)."""
     layout = FE.fit_layout(train)
     weight = None
-    if kind == "neural_net":
-        layout = layout.with_scaling(train)
     if kind == "random_forest":
         train = MO.class_weights(train)
         weight = "class_weight"
-    model = MO.fit_classifier(train, layout, _estimator(kind, layout, params), weight_col=weight)
+    model = MO.fit_classifier(train, layout, _estimator(kind, layout, params), weight_col=weight, scaled=kind == "neural_net")
     return model, layout
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return work_path(spark, "models", _source_tag(data_dir), kind)
+    """Where the model of one kind for the present rows and parameters is stored."""
+    customers = read_customers(spark, data_dir)
+    row = F.xxhash64(*customers.columns)
+    contents = customers.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    settings = {"boosted_trees": MO.BOOSTED_TREES, "random_forest": MO.RANDOM_FOREST,
+                "neural_net": [MO.NEURAL_NET_HIDDEN, MO.NEURAL_NET_EPOCHS]}[kind]
+    key = hashlib.sha1(repr((*contents, settings, SEED)).encode()).hexdigest()[:16]
+    return work_path(spark, "models", f"{kind}-{key}")
 
 
-def trained_model(spark: SparkSession, data_dir: str, kind: str):
-    """The stored model of one kind for this input, training and storing it first if absent.
+def _train_and_store(spark: SparkSession, data_dir: str, kind: str, path: str):
+    model, layout = train_model(split_customers(spark, data_dir).where(F.col("split") == "train"), kind)
+    extra = {"loss_history": MO.loss_history(model)} if kind == "neural_net" else {}
+    MO.save_model(model, layout, path)
+    MO.write_text(f"{path}/training.json", json.dumps(extra))
+    return model, layout, extra
 
-    Returns (pipeline, layout, extra metadata, split rows).
-    """
-    split = split_customers(spark, data_dir)
+
+def trained_model(spark: SparkSession, data_dir: str, kind: str):
+    """The stored model of one kind for these rows, trained and stored first if absent: (pipeline, layout, extra metadata)."""
     path = model_path(spark, data_dir, kind)
-    if MO.path_exists(f"{path}/training.json"):
-        model, layout = MO.load_model(path)
-        extra = json.loads(MO.read_text(f"{path}/training.json"))
-    else:
-        model, layout = train_model(split.where(F.col("split") == "train"), kind)
-        extra = {}
-        if kind == "neural_net":
-            extra["loss_history"] = MO.loss_history(model)
-        MO.save_model(model, layout, path)
-        MO.write_text(f"{path}/training.json", json.dumps(extra))
-    return model, layout, extra, split
+    if not MO.path_exists(f"{path}/training.json"):
+        return _train_and_store(spark, data_dir, kind, path)
+    return *MO.load_model(path), json.loads(MO.read_text(f"{path}/training.json"))
+
+
+def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows of the split."""
+    return split_customers(spark, data_dir).where(F.col("split") == "test")
 
 
 def _holdout_probabilities(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    model, _, _, split = trained_model(spark, data_dir, kind)
-    scored = MO.score(split.where(F.col("split") == "test"), model)
+    scored = MO.score(holdout(spark, data_dir), trained_model(spark, data_dir, kind)[0])
     return scored.select("customerID", "exported_at", "Churn", "churn_probability")
 
 
@@ -138,7 +144,7 @@ def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training loss of the network per epoch."""
-    _, _, extra, _ = trained_model(spark, data_dir, "neural_net")
+    _, _, extra = trained_model(spark, data_dir, "neural_net")
     history = extra.get("loss_history", [])
     # The first value is the loss before any update; epoch e ends at value e.
     per_epoch = history[1:] if len(history) > MO.NEURAL_NET_EPOCHS else history
@@ -148,18 +154,16 @@ def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The k most important features of the boosted-trees model."""
-    model, layout, _, _ = trained_model(spark, data_dir, "boosted_trees")
+    model, layout, _ = trained_model(spark, data_dir, "boosted_trees")
     return spark.createDataFrame(MO.feature_importance(model, layout, k), "rank int, feature string, importance double")
 
 
 def model_reload_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout with the model, store it, load it back and score again."""
-    model, layout, _, split = trained_model(spark, data_dir, "boosted_trees")
-    test = split.where(F.col("split") == "test")
-    path = work_path(spark, "models", _source_tag(data_dir), f"reload-{uuid.uuid4().hex[:12]}")
-    MO.save_model(model, layout, path)
+    """Fit the boosted trees, store them, and score the holdout with both the fitted and the stored model."""
+    path = work_path(spark, "models", f"reload-{uuid.uuid4().hex}")
+    model, _, _ = _train_and_store(spark, data_dir, "boosted_trees", path)
     reloaded, _ = MO.load_model(path)
-    before = MO.score(test, model).withColumnRenamed("churn_probability", "probability_before")
+    before = MO.score(holdout(spark, data_dir), model).withColumnRenamed("churn_probability", "probability_before")
     both = MO.score(before, reloaded).withColumnRenamed("churn_probability", "probability_after")
     return both.select("customerID", "exported_at", "probability_before", "probability_after")
 
@@ -196,13 +200,15 @@ def _fitter(model_type: str, params: dict):
         spark_params = {"maxIter": params["n_estimators"], "maxDepth": params["max_depth"],
                         "stepSize": params["learning_rate"], "subsamplingRate": 1.0,
                         "featureSubsetStrategy": "all"}
-    else:
+    elif model_type == "random_forest":
         spark_params = {"numTrees": params["n_estimators"], "maxDepth": params["max_depth"]}
+    else:
+        spark_params = params
     return lambda train: train_model(train, model_type, spark_params)
 
 
 def run_store(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "runs", _source_tag(data_dir))
+    return work_path(spark, "runs", source_tag(spark, data_dir))
 
 
 def tracked_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

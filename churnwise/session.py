@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
-import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # partition coalescing and skew splitting) and Arrow for the few pandas steps.
@@ -17,9 +17,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Inferring constraints from the request validator's large parse
-    # expressions grows without bound while planning; it only adds filters.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -61,17 +58,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder (``<checkpoint dir>/churnwise/...``)."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "churnwise", *parts)
+    """A path under the shared work folder, ``<shared folder>/churnwise/...``.
+
+    Spark gives each session a new folder of its own under the shared one. Tables,
+    runs, models and streams have to outlast the session, so they go beside it.
+    """
+    of_session = checkpoint_dir(spark)
+    return "/".join([spark.conf.get("spark.checkpoint.dir", None) or of_session.rstrip("/").rsplit("/", 1)[0],
+                     "churnwise", *parts])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path under the work folder, for one run's output."""
-    return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+def source_tag(spark: SparkSession, location: str) -> str:
+    """A short stable name for an input folder, so tables of different inputs never mix."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return hashlib.sha1(full.encode()).hexdigest()[:12]
 
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def small_side(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; Spark picks the join for a larger one."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

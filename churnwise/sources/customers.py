@@ -9,7 +9,6 @@ customer across exports.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.cleaning import binarize_label, coerce_numeric, trim_headers
-from churnwise.session import work_path
+from churnwise.session import source_tag, work_path
+from churnwise.sources.export import read_csv_extract
 from churnwise.sources.tables import FEATURE_NAMES, SUBSCRIBERS, read_table
 
 log = logging.getLogger(__name__)
@@ -51,17 +51,23 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_customers(read_table(spark, data_dir, "subscribers"))
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV files with a header line; quoted fields may span lines.
+def import_customer_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Clean the customer extract in the CSV files at ``path`` and store it as the ``customers`` table.
 
-    With a schema the columns are read as text, their names trimmed, and then
-    cast to the schema by name; without one the types are inferred.
+    Columns are found by their header, without surrounding white space and in any order.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if schema is None:
-        return trim_headers(reader.option("inferSchema", True).csv(path))
-    df = trim_headers(reader.csv(path))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    target = output or work_path(spark, "tables", source_tag(spark, path), "customers")
+    write_table(clean_customers(read_csv_extract(spark, path, SUBSCRIBERS)), target, name="customers")
+    return spark.read.schema(_clean_schema()).parquet(target)
+
+
+def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ``customers`` table of this input, stored first if no session has done so."""
+    path = work_path(spark, "tables", source_tag(spark, data_dir), "customers")
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return load_customer_snapshot(spark, data_dir)
+    return spark.read.schema(_clean_schema()).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, name: str | None = None, partition_by=None) -> int:
@@ -89,7 +95,7 @@ def load_customer_snapshot(spark: SparkSession, data_dir: str, output: str | Non
     Re-running over the same input replaces the table with the same rows.
     Returns the stored table read back; the row count is logged.
     """
-    path = output or work_path(spark, "tables", _source_tag(data_dir), "customers")
+    path = output or work_path(spark, "tables", source_tag(spark, data_dir), "customers")
     write_table(read_customers(spark, data_dir), path, name="customers")
     return spark.read.schema(_clean_schema()).parquet(path)
 
@@ -107,11 +113,6 @@ def _clean_schema():
     return T.StructType(fields)
 
 
-def _source_tag(data_dir: str) -> str:
-    """A short stable name for an input folder, so tables of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-
-
 def latest_per_key(df: DataFrame, key: str = KEY, order: str = EXPORT_TIME) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
@@ -158,7 +159,7 @@ def _current_version(spark: SparkSession, table_path: str) -> str | None:
 
 def upsert_latest_customers(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the clean snapshot into the current-customer table and return it."""
-    path = table_path or work_path(spark, "tables", _source_tag(data_dir), "current_customers")
+    path = table_path or work_path(spark, "tables", source_tag(spark, data_dir), "current_customers")
     return merge_latest(spark, read_customers(spark, data_dir), path)
 
 

@@ -87,5 +87,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one raw table with its declared schema; stored column names may be padded with white space."""
+    path = table_path(data_dir, name)
+    padded = {c.strip(): c for c in spark.read.parquet(path).columns if c != c.strip()}
+    if not padded:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    found = T.StructType([T.StructField(padded.get(f.name, f.name), f.dataType) for f in SCHEMAS[name].fields])
+    return spark.read.schema(found).parquet(path).toDF(*SCHEMAS[name].names)
