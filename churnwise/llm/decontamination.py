@@ -2,12 +2,13 @@
 
 The CGK embedding walks through a window of words: at each step it copies the
 current word and then, by a random function of the step and the word, stays or
-moves on. Two windows a few edits apart fall back into step, so their embeddings
-differ in few places, and keys made of a few sampled places are often equal.
-Windows of about an item's size are taken from documents at every ``stride``
-words and from items at every word, so a copied item has several chances to
-meet; several walks and samples raise the recall further. Each meeting is
-confirmed by the exact edit distance between item and document.
+moves on. Two windows a few edits apart often fall back into step, so keys made
+of some of their steps are often equal. Windows are short and begin at every
+word of documents and items, so that a copy with edits has many windows with
+few edits or none. The number of walks follows from ``RECALL``: made copies with
+the most edits allowed are searched with more and more walks until that share of
+them is found. Each meeting is confirmed by the exact edit distance between item
+and document.
 
 Items are handled in blocks of a fixed size, which go to all tasks. Documents
 are not shuffled.
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,110 +30,151 @@ from churnwise.llm.tables import read_table
 from churnwise.llm.words import mix, slices, split_words
 
 LEAST_WORDS, EDITED_SHARE = 8, 0.2
-WALKS, SAMPLES, PLACES = 2, 2, 5
+RECALL, COPIES = 0.999, 4000  # share of copies with the most edits allowed to be found, and how many are tried
+WINDOW, PLACES, MOST_WALKS = 6, 5, 64
 BLOCK_WORDS = 200_000
-_TABLE = 1 << 22
+_TABLE_BITS = 22
 
 
-def window_shape(n_words: int) -> tuple[int, int]:
-    """Words and stride of the windows for items of this length: three quarters and a quarter of the power of two below it."""
-    size = 1 << (n_words.bit_length() - 1)
-    return size - size // 4, size // 4
-
-
-def embedding_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each walk and sample, a key of every window ``starts`` .. ``starts + size``."""
-    reach = 2 * size  # a walk needs about two steps a word
-    draw = np.random.default_rng(size)
-    for _ in range(WALKS):
-        samples = [set(draw.choice(reach, PLACES, replace=False).tolist()) for _ in range(SAMPLES)]
-        moves = draw.integers(0, 2**63, reach, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        keys = [np.full(len(starts), 1 + i, np.uint64) for i in range(SAMPLES)]
-        at, ends = starts.copy(), starts + size
-        for step in range(max(map(max, samples)) + 1):
+def embedding_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For one walk after another, a key of every window that begins at ``starts``: the words at every second step."""
+    draw = np.random.default_rng(1)
+    while True:
+        keys, at, ends = np.ones(len(starts), np.uint64), starts.copy(), starts + WINDOW
+        for step in range(2 * PLACES - 1):
             word = words[np.minimum(at, len(words) - 1)]
-            for i, places in enumerate(samples):
-                if step in places:
-                    keys[i] = (keys[i] ^ np.where(at < ends, word, np.uint64(0))) * np.uint64(0x9E3779B97F4A7C15)
-                    keys[i] ^= keys[i] >> np.uint64(29)
-            at += ((word * moves[step]) >> np.uint64(63)).astype(np.int64)
-        yield from keys
+            if step % 2 == 0:
+                keys = (keys ^ np.where(at < ends, word, np.uint64(0))) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(29)
+            at += ((word * (draw.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))) >> np.uint64(63)).astype(np.int64)
+        yield keys
+
+
+def window_starts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of every window."""
+    counts = np.maximum(0, np.diff(first) - WINDOW + 1)
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, first[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def edited_copy(words: np.ndarray, edits: int, draw: np.random.Generator) -> np.ndarray:
+    """The words after so many random edits: a word replaced, inserted or left out."""
+    copy = words.tolist()
+    for kind, place, word in zip(draw.integers(0, 3, edits), draw.random(edits), draw.integers(0, 2**63, edits).tolist()):
+        at = int(place * len(copy))
+        copy[at:at + (kind != 1)] = [word] if kind < 2 else []
+    return np.array(copy, np.uint64)
+
+
+@cache
+def walks_needed(n_words: int, edits: int, recall: float = RECALL) -> int:
+    """The least number of walks that finds this share of the copies of items of ``n_words`` words with ``edits`` edits."""
+    draw = np.random.default_rng(n_words)
+    items = draw.integers(0, 2**63, (COPIES, n_words)).astype(np.uint64)
+    copies = [edited_copy(item, edits, draw) for item in items]
+    sides = [(np.concatenate(x), *window_starts(np.r_[0, np.cumsum([len(t) for t in x])])) for x in (items, copies)]
+    found = np.zeros(COPIES, bool)
+    for walks, keys in enumerate(zip(*(embedding_keys(words, starts) for words, _, starts in sides)), 1):
+        of_item, of_copy = (k ^ mix(text.astype(np.uint64)) for k, (_, text, _) in zip(keys, sides))
+        found[sides[1][1][np.isin(of_copy, of_item)]] = True
+        if found.mean() >= recall:
+            return walks
+        if walks == MOST_WALKS:
+            raise ValueError(f"copies of {n_words} words with {edits} edits can't be found reliably; allow fewer edits")
 
 
 @dataclass
 class ItemIndex:
-    """Keys of the items' windows by window shape, and where each window lies."""
+    """For each walk the sorted keys of the items' windows, and where each window lies."""
 
     ids: list
     words: np.ndarray
     first: np.ndarray
-    shapes: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]]
+    tables: list[tuple[np.ndarray, np.ndarray]]
 
 
-def index_items(ids: list, texts: list[str | None], least_words: int = LEAST_WORDS) -> ItemIndex:
+def index_items(ids: list, texts: list[str | None], share: float = EDITED_SHARE, least_words: int = LEAST_WORDS) -> ItemIndex:
     words = split_words(pa.array(texts, pa.string()), lower=True)
-    sizes, shapes = np.diff(words.first), {}
-    for shape in {window_shape(int(n)) for n in sizes if n >= least_words}:
-        starts = np.concatenate([np.arange(a, a + n - shape[0] + 1) for a, n in zip(words.first, sizes)
-                                 if n >= least_words and window_shape(int(n)) == shape])
-        orders = [(keys, np.argsort(keys)) for keys in embedding_keys(words.hashes, starts, shape[0])]
-        shapes[shape] = [(keys[order], starts[order]) for keys, order in orders]
-    return ItemIndex(ids, words.hashes, words.first, shapes)
+    sizes = np.diff(words.first)
+    item, starts = window_starts(words.first)
+    starts = starts[sizes[item] >= least_words]
+    lengths = np.unique(sizes[sizes >= max(least_words, WINDOW)]).tolist()
+    if not lengths:
+        return ItemIndex(ids, words.hashes, words.first, [])
+    # The fewer words are left between two edits, the more walks it takes.
+    hardest = min(lengths, key=lambda n: ((n - int(n * share)) / (int(n * share) + 1), n))
+    tables = []
+    for keys in islice(embedding_keys(words.hashes, starts), walks_needed(hardest, int(hardest * share))):
+        order = np.argsort(keys)
+        tables.append((keys[order], starts[order]))
+    return ItemIndex(ids, words.hashes, words.first, tables)
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
+
+
+def _filled(codes: np.ndarray) -> np.ndarray:
+    """A table that tells at once that most other codes aren't among these."""
+    table = np.zeros(1 << _TABLE_BITS, bool)
+    table[_slots(codes)] = True
+    return table
 
 
-def meetings(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+def meetings(index: ItemIndex, maybe: list[np.ndarray], words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Rows of text, item and the word where the item would begin, for windows with an equal key."""
     found = [np.empty((0, 3), np.int64)]
-    for (size, stride), tables in index.shapes.items():
-        counts = np.maximum(0, (np.diff(first) - size) // stride + 1)
-        text = np.repeat(np.arange(len(counts)), counts)
-        starts = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * stride
-        if not len(starts):
-            continue
-        for keys, (known, places) in zip(embedding_keys(words, starts, size), tables):
-            maybe = np.zeros(_TABLE, bool)
-            maybe[known % _TABLE] = True
-            hits = np.flatnonzero(maybe[keys % _TABLE])
-            low, high = np.searchsorted(known, keys[hits], "left"), np.searchsorted(known, keys[hits], "right")
-            rows = np.repeat(hits, high - low)
-            nth = np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            place = places[np.repeat(low, high - low) + nth]
-            item = np.searchsorted(index.first, place, "right") - 1
-            found.append(np.column_stack([text[rows], item, starts[rows] - place + index.first[item]]))
-    return np.unique(np.concatenate(found), axis=0)
-
-
-def edit_distances(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least number of word edits between the item and some stretch of each region (a row), and where that stretch ends."""
+    text, starts = window_starts(first)
+    for keys, (known, places), table in zip(embedding_keys(words, starts), index.tables, maybe):
+        hits = np.flatnonzero(table[_slots(keys)])
+        low, high = np.searchsorted(known, keys[hits], "left"), np.searchsorted(known, keys[hits], "right")
+        rows = np.repeat(hits, high - low)
+        nth = np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+        place = places[np.repeat(low, high - low) + nth]
+        item = np.searchsorted(index.first, place, "right") - 1
+        found.append(np.column_stack([text[rows], item, starts[rows] - place + index.first[item]]))
+    return np.concatenate(found)
+
+
+def edit_distances(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least number of word edits between each item (a row) and some stretch of its region, and where that stretch ends."""
     width = regions.shape[1]
     row = np.zeros((len(regions), width + 1), np.int64)  # a match may begin anywhere
     ramp = np.arange(width + 1)
-    for i, word in enumerate(item):
+    for i, word in enumerate(items.T):
         new = np.empty_like(row)
         new[:, 0] = i + 1
-        new[:, 1:] = np.minimum(row[:, :-1] + (regions != word), row[:, 1:] + 1)
+        new[:, 1:] = np.minimum(row[:, :-1] + (regions != word[:, None]), row[:, 1:] + 1)
         row = np.minimum.accumulate(new - ramp, axis=1) + ramp  # steps along the region cost one each
     return row.min(1), row.argmin(1)
 
 
 def _leak_rows(index: ItemIndex, share: float, kind: pa.DataType):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.diff(index.first)
+        maybe = [_filled(known) for known, _ in index.tables]
+        own_code = mix(np.arange(1, len(sizes) + 1, dtype=np.uint64))
+        own_words = _filled(index.words ^ np.repeat(own_code, sizes))
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), lower=True)
-            met = meetings(index, words.hashes, words.first)
+            met = meetings(index, maybe, words.hashes, words.first)
+            most = (sizes[met[:, 1]] * share).astype(np.int64)
+            met[:, 2] -= met[:, 2] % (most + 1)  # neighbouring places are looked at together
+            met = np.unique(met, axis=0)
             out = []
-            for item in np.unique(met[:, 1]):
-                own = index.words[index.first[item]:index.first[item + 1]]
-                most = int(len(own) * share)
-                places = met[met[:, 1] == item]
+            for size in np.unique(sizes[met[:, 1]]).tolist():
+                most, places = int(size * share), met[sizes[met[:, 1]] == size]
                 for i in range(0, len(places), 10_000):
-                    text, _, start = places[i:i + 10_000].T
-                    at = start[:, None] - most + np.arange(len(own) + 2 * most)
+                    text, item, start = places[i:i + 10_000].T
+                    at = start[:, None] - most + np.arange(size + 3 * most)
                     inside = (at >= words.first[text][:, None]) & (at < words.first[text + 1][:, None])
                     region = np.where(inside, words.hashes[np.clip(at, 0, len(words.hashes) - 1)], np.uint64(0))
-                    edits, ends = edit_distances(own, region)
+                    # All but ``most`` of the item's words must be there.
+                    likely = (own_words[_slots(region ^ own_code[item][:, None])] & inside).sum(1) >= size - most
+                    text, item, at, region = text[likely], item[likely], at[likely], region[likely]
+                    edits, ends = edit_distances(index.words[index.first[item][:, None] + np.arange(size)], region)
                     ends = at[:, 0] + ends - words.first[text]
-                    out += [(int(t), int(item), int(e), int(z)) for t, e, z in zip(text, edits, ends) if e <= most]
+                    out += [(int(t), int(j), int(e), int(z)) for t, j, e, z in zip(text, item, edits, ends) if e <= most]
             best = {}
             for text, item, edits, end in out:
                 best[text, item] = min(best.get((text, item), (edits, end)), (edits, end))
@@ -147,7 +191,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, share: float = EDIT
 
     A document holds an item if a stretch of it is at most ``share`` of the item's
     words away in inserted, missing or other words; A-Z count as a-z. The least
-    distant stretch is reported by the word where it ends. Items under
+    distant stretch is reported by the word where it ends. Copies with the most
+    edits allowed are found with a chance of ``RECALL`` or more. Items under
     ``least_words`` words are too common to tell anything and are passed over, and
     null texts hold nothing.
     """
@@ -159,7 +204,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, share: float = EDIT
 
     def leaks() -> DataFrame:
         kind = pa.array(ids).type if any(i is not None for i in ids) else pa.int64()
-        return documents.select("doc_id", "text").mapInArrow(_leak_rows(index_items(ids, texts, least_words), share, kind), schema)
+        return documents.select("doc_id", "text").mapInArrow(_leak_rows(index_items(ids, texts, share, least_words), share, kind), schema)
 
     for item in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(item["item_id"])

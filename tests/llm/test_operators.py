@@ -91,6 +91,30 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 9, 0), (2, 9, 2)]
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.2])
+def test_edited_copies_are_found_as_by_comparing_all(spark, share):
+    """Made-up copies with edits all over, against the edit distance of every item to every document."""
+    draw = random.Random(40)
+    items = [prose(1000 + i, 15 + i % 45) for i in range(150)]
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split()
+        for _ in range(int(len(words) * share)):
+            at, kind = draw.randrange(len(words)), draw.choice(["replace", "insert", "delete"])
+            words[at:at + (kind != "insert")] = [] if kind == "delete" else [draw.choice(WORDS)]
+        texts.append(" ".join([prose(2000 + i, 30), *words, prose(3000 + i, 30)]))
+    own, docs = split_words(pa.array(items)), split_words(pa.array(texts))
+    split = lambda words: [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+    width = max(map(len, split(docs)))
+    regions = np.array([np.pad(d, (0, width - len(d))) for d in split(docs)])
+    expected = {(d, i, int(e)) for i, item in enumerate(split(own))
+                for d, e in enumerate(decontamination.edit_distances(np.tile(item, (len(texts), 1)), regions)[0]) if e <= int(len(item) * 0.2)}
+    found = decontamination.leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = {(r.doc_id, r.item_id, r.edits) for r in found.collect()}
+    assert len(expected) >= 150 and got <= expected and len(got) >= 0.99 * len(expected)
+
+
 def test_language_model_prefers_text_like_its_own(documents, texts):
     got = by_id(language_model.language_model_scores(documents, documents.doc_id % 2 == 0))
     tokens = [(t or "").encode().lower().split() + [None] for t in texts]
