@@ -27,8 +27,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """Keep one document of each group of near copies, which are linked from a similarity of 80% on."""
+    return _without(docs, near_duplicates(docs, percent=80).filter("not kept"))
 
 
 def repeated_passages_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from churnwise.llm import (components, decontamination, fingerprints, html_text, language_model, near_dedup, packing, quality,
                            substring_dedup, url_filter, warc)
 from churnwise.llm.words import split_words
@@ -76,6 +77,16 @@ def test_near_duplicates_match_all_pairs(documents, texts):
         (len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_near_copies_leave_one_text(spark):
+    """Two texts that share 82% of their shingles: one stays, and stays whole."""
+    base = prose(50, 300)
+    edited = base.split()
+    edited[20:300:50] = ["other"] * 6
+    docs = spark.createDataFrame([(1, base), (2, " ".join(edited))], "doc_id long, text string")
+    left = corpus_pipeline.repeated_passages_cut(spark, corpus_pipeline.one_of_each_group(spark, docs, ""), "")
+    assert [tuple(r) for r in left.collect()] == [(1, base)]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(40, 41)], "a long, b long")
     assert {r.node: r.component for r in components.connected_components(links).collect()} == {i: 0 for i in range(21)} | {40: 40, 41: 40}
