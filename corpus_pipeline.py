@@ -27,8 +27,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, which are linked from a similarity of 80% on."""
-    return _without(docs, near_duplicates(docs, percent=80).filter("not kept"))
+    """Keep one row of each group of near copies, which are linked from a similarity of 80% on: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    kept = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def repeated_passages_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

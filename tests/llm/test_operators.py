@@ -87,6 +87,16 @@ def test_near_copies_leave_one_text(spark):
     assert [tuple(r) for r in left.collect()] == [(1, base)]
 
 
+def test_repeated_rows_leave_one_row(spark):
+    """Rows that repeat an id or have none, through near copies and repeated passages."""
+    a, b, c, d = (prose(60 + i, 80) for i in range(4))
+    rows = [(7, a), (7, a), (None, b), (None, b), (None, c), (3, c), (9, c), (4, d), (4, prose(70, 80)), (None, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.repeated_passages_cut(spark, corpus_pipeline.one_of_each_group(spark, docs, ""), "")
+    expected = [(7, a), (None, b), (3, c), (4, d), (4, prose(70, 80)), (None, None), (5, "")]
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, expected))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(40, 41)], "a long, b long")
     assert {r.node: r.component for r in components.connected_components(links).collect()} == {i: 0 for i in range(21)} | {40: 40, 41: 40}
