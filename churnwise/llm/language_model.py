@@ -1,11 +1,13 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Sentences are dishes of one restaurant whose base is a restaurant of words, and
+Sentences are dishes of one restaurant whose base goes word by word. Each word
+has a restaurant for what follows it in a sentence, and so has a sentence's
+beginning. Their common parent is a restaurant of words without context, and
 that one's base is a spelling model: restaurants for letters (bytes), one for
 each three preceding letters, whose parent knows two of them, then one, then
 none. Contexts with the same last letters so share a parent.
 Text that others have copied is thus foreseen sentence by sentence, other text
-word by word, and new words letter by letter.
+word by word from the word before, and new words letter by letter.
 
 Each table in a restaurant sends one customer to its parent, so a word's tables
 spell it out in the letter restaurants. Gibbs sweeps seat all customers of words
@@ -35,7 +37,8 @@ from churnwise.llm.words import RunHasher, mix, slices, split_words
 SWEEPS, BURN_IN = 4, 1
 STRENGTH, LETTER_DISCOUNT, LETTER_STRENGTH = 10.0, 0.5, 5.0
 SENTENCE_DISCOUNT, SENTENCE_STRENGTH = 0.7, 10.0
-CHUNK_BYTES = 16 << 20
+PAIR_STRENGTH = 1.0
+CHUNK_BYTES = 4 << 20
 _END = 0x20  # a byte that no word has: the end of a word, and the letters before its first
 _CONTEXT = 27 + np.arange(256) % 5  # what a context tells letters apart by: a-z, the end, and five kinds of others
 _CONTEXT[97:123], _CONTEXT[_END] = np.arange(1, 27), 0
@@ -142,7 +145,16 @@ class Seating:
 
 
 _CHUNK = {"held": "boolean", "text_first": "int", "sentences": "int", "sentence_first": "int", "sentence_ids": "long", "sentence_train": "int",
-          "spelled": "binary", "train": "int"}
+          "spelled": "binary", "code": "long", "train": "int", "before": "long", "after": "long", "pair_train": "int"}
+_OF_WORD, _OF_SENTENCE, _OF_PAIR = range(3)
+
+
+def word_pairs(words: np.ndarray, sentence_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a word and the one before it in its sentence (-1 at the beginning), and the pair of each word."""
+    before = np.r_[-1, words[:-1]].astype(np.int64)
+    before[sentence_first[:-1]] = -1
+    pairs, which = np.unique((before + 1) << 32 | words, return_inverse=True)
+    return (pairs >> 32) - 1, pairs & 0xFFFFFFFF, which
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +181,15 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = stops[first] + 1 - begins[first]
         offsets = np.r_[0, np.cumsum(sizes)]
         inner = which[np.repeat(begins[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        codes, sentence_train = stream[seen[order]].view(np.int64), np.bincount(sentence[trained[stops]], minlength=len(ids))
+        before, after, pair = word_pairs(inner, offsets)
         lists = {"held": batch.column("held_out"), "text_first": np.r_[0, np.searchsorted(stops, words.first[1:] + np.arange(batch.num_rows)) + 1],
                  "sentences": sentence, "sentence_first": offsets, "sentence_ids": ids.view(np.int64),
-                 "sentence_train": np.bincount(sentence[trained[stops]], minlength=len(ids)),
+                 "sentence_train": sentence_train,
                  "spelled": [words.word(i) if i >= 0 else b"" for i in source[seen[order]]],
-                 "train": np.bincount(which[trained], minlength=len(order))}
+                 "code": codes, "train": np.bincount(which[trained], minlength=len(order)),
+                 "before": np.where(before < 0, 0, codes[before]), "after": codes[after],
+                 "pair_train": np.bincount(pair, np.repeat(sentence_train, sizes), len(after)).astype(np.int64)}
         kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
         arrays = {c: pa.array(v, kinds[_CHUNK[c]]) if isinstance(v, list) else pa.array(v).cast(kinds[_CHUNK[c]]) if isinstance(v, np.ndarray) else v
                   for c, v in lists.items()}
@@ -182,10 +198,10 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
 
 
-def _gathered(chunks: DataFrame, item: str, count: str) -> DataFrame:
-    """Each distinct word or sentence with its training count, the chunks that train on it and its places in all chunks."""
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip(item, count)).alias("nth", "one"))
-    return listed.groupBy(F.col(f"one.{item}").alias(item)).agg(
+def _gathered(chunks: DataFrame, items: list[str], count: str) -> DataFrame:
+    """Each distinct word, sentence or pair with its training count, the chunks that train on it and its places in all chunks."""
+    listed = chunks.select("chunk", F.posexplode(F.arrays_zip(*items, count)).alias("nth", "one"))
+    return listed.groupBy(*(F.col(f"one.{item}").alias(item) for item in items)).agg(
         F.sum(f"one.{count}").alias("count"), F.count_if(F.col(f"one.{count}") > 0).alias("trained"),
         F.collect_list(F.struct("chunk", "nth")).alias("places"))
 
@@ -194,28 +210,45 @@ def _letter_customers(seating: Seating):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, first = letter_codes(batch.column("spelled"))
-            tables, _ = seating(batch.column("hash").to_numpy().view(np.uint64), batch.column("count").to_numpy(), codes, first)
+            tables, _ = seating(batch.column("code").to_numpy().view(np.uint64), batch.column("customers").to_numpy(), codes, first)
             kinds, which = np.unique(codes, return_inverse=True)
             sums = np.bincount(which, np.repeat(tables, np.diff(first)), len(kinds))
             yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, kinds]), pa.array(np.r_[tables.sum(), sums])], ["code", "customers"])
     return rows
 
 
-def _word_scores(seatings: list[tuple[Seating, Letters, float]], n: int):
-    """Each word's predictive probability, averaged over the sweeps; with the letters and tables that each sweep left."""
+def _word_chances(seating: Seating, letters: Letters, pull: float, total: float):
+    """Each word's predictive probability without context."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, first = letter_codes(batch.column("spelled"))
-            hashes, counts = batch.column("hash").to_numpy().view(np.uint64), batch.column("count").to_numpy()
-            total = np.zeros(len(counts))
-            for seating, letters, pull in seatings:
-                tables, _ = seating(hashes, counts, codes, first)
-                total += (counts - seating.discount * tables + pull * np.exp(letters.log_spelling(codes, first))) / (STRENGTH + n)
-            yield pa.RecordBatch.from_arrays([batch.column("places"), batch.column("count"), pa.array(np.log10(total / len(seatings)))],
-                                             ["places", "count", "score"])
+            customers = batch.column("customers").to_numpy()
+            tables, _ = seating(batch.column("code").to_numpy().view(np.uint64), customers, codes, first)
+            chance = (customers - seating.discount * tables + pull * np.exp(letters.log_spelling(codes, first))) / (STRENGTH + total)
+            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(chance)], ["after", "chance"])
     return rows
 
 
+def _pair_sweep(discount: float, sweep: int, counts: bool):
+    """Add each pair's predictive probability to its ``score`` if this sweep ``counts``, and seat its customers anew."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after, count, tables, score, chance, total, open_ = (
+                batch.column(c).to_numpy() for c in ("before", "after", "count", "tables", "score", "chance", "total", "open"))
+            pull = PAIR_STRENGTH + discount * open_
+            if counts:
+                score = score + (count - discount * tables + pull * chance) / (PAIR_STRENGTH + total)
+            codes = mix(before.view(np.uint64)) ^ after.view(np.uint64)
+            tables = seated_tables(count, chance, pull, discount, codes, sweep)
+            yield pa.RecordBatch.from_arrays([batch.column("before"), batch.column("after"), batch.column("count"), pa.array(tables), pa.array(score)],
+                                             ["before", "after", "count", "tables", "score"])
+    return rows
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
+
+
 def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -228,57 +261,69 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
     kind = documents.schema["doc_id"].dataType.simpleString()
     chunks = stored(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
         _chunk_rows, f"chunk long, words binary, doc_ids array<{kind}>, " + ", ".join(f"{c} array<{k}>" for c, k in _CHUNK.items())), "chunks")
-    vocabulary = stored(_gathered(chunks, "spelled", "train").withColumn("hash", F.xxhash64("spelled")), "vocabulary")
-    known = vocabulary.filter("count > 0")
-    n, v, once, twice = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("count") == 1),
-                                  F.count_if(F.col("count") == 2)).head()
-    discount = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
+    vocabulary = stored(_gathered(chunks, ["spelled", "code"], "train"), "vocabulary")
+    pairs = stored(_gathered(chunks, ["before", "after"], "pair_train"), "pairs")
+    ones = [F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)]
+    n, v = vocabulary.filter("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).head()
+    pair_discount = _discount(*pairs.agg(*ones).head())
 
     # A chunk knows the count of a sentence that no other chunk has.
-    shared = stored(_gathered(chunks, "sentence_ids", "sentence_train").filter("size(places) > 1").select("count", "trained", "places"), "sentences")
+    shared = stored(_gathered(chunks, ["sentence_ids"], "sentence_train").filter("size(places) > 1").select("count", "trained", "places"), "sentences")
     customers, own = chunks.agg(F.sum(F.expr("aggregate(sentence_train, 0L, (a, x) -> a + x)")),
                                 F.sum(F.size(F.filter("sentence_train", lambda x: x > 0)))).head()
     again = shared.agg(F.sum(F.greatest(F.col("trained") - 1, F.lit(0)))).head()[0]
     sentence_pull = SENTENCE_STRENGTH + SENTENCE_DISCOUNT * ((own or 0) - (again or 0))
     sentence_total = SENTENCE_STRENGTH + (customers or 0)
 
-    letters, tables, kept = None, float(v), []
+    letters, tables, discount = None, float(v), None
+    seats = pairs.select("before", "after", "count", F.least("count", F.lit(1)).cast("double").alias("tables"), F.lit(0.0).alias("score"))
     for sweep in range(sweeps):
+        # A word's customers are its tables in the restaurants of all words before it.
+        words = stored(vocabulary.select("code", "spelled").join(
+            seats.groupBy(F.col("after").alias("code")).agg(F.sum("tables").alias("customers")), "code"), "words")
+        total, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
+                                       F.count_if(F.col("customers") == 2)).head()
+        discount = discount or _discount(once, twice)
         seating = Seating(letters, STRENGTH + discount * tables, discount, sweep)
-        sums = known.select("hash", "spelled", "count").mapInArrow(_letter_customers(seating), "code long, customers double")
+        sums = words.filter("customers > 0").mapInArrow(_letter_customers(seating), "code long, customers double")
         # Rows are pairs of a context and a letter, at most 2**23 however much text there is.
         found = sums.groupBy("code").agg(F.sum("customers").alias("customers")).orderBy("code").toPandas()
-        codes, seats = found["code"].to_numpy(np.int64), found["customers"].to_numpy(np.float64)
-        tables, codes, seats = float(seats[codes < 0].sum()), codes[codes >= 0], seats[codes >= 0]
-        letters = fit_letters(codes, seats, sweep, letters)
-        if sweep >= burn_in:
-            kept.append((seating, letters, STRENGTH + discount * tables))
+        codes, spelt = found["code"].to_numpy(np.int64), found["customers"].to_numpy(np.float64)
+        tables, codes, spelt = float(spelt[codes < 0].sum()), codes[codes >= 0], spelt[codes >= 0]
+        letters = fit_letters(codes, spelt, sweep, letters)
+        chances = words.mapInArrow(_word_chances(seating, letters, STRENGTH + discount * tables, total), "after long, chance double")
+        contexts = seats.groupBy("before").agg(F.sum("count").alias("total"), F.sum("tables").alias("open"))
+        seats = stored(seats.join(chances, "after").join(contexts, "before").mapInArrow(
+            _pair_sweep(pair_discount, sweep, sweep >= burn_in), "before long, after long, count long, tables double, score double"), "seats")
 
     def scored(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: texts.column(c).combine_chunks() for c in texts.column_names}
         lists = {c: row[c].flatten().to_numpy(zero_copy_only=False) for c in ("text_first", "sentences", "sentence_first", "sentence_train")}
         words = np.frombuffer(pa.decompress(row["words"][0].as_buffer(), int(lists["sentence_first"][-1]) * 4, "zstd"), np.int32)
-        nth, count, score = (answers.column(c).to_numpy() for c in ("nth", "count", "score"))
-        of_word = ~np.isnan(score)
-        counts, scores = np.zeros((2, int(of_word.sum())))
-        counts[nth[of_word]], scores[nth[of_word]] = count[of_word], score[of_word]
+        kind, nth, count, score = (answers.column(c).to_numpy() for c in ("kind", "nth", "count", "score"))
+        of_word, of_sentence, of_pair = (kind == k for k in (_OF_WORD, _OF_SENTENCE, _OF_PAIR))
+        counts, scores = np.zeros(int(of_word.sum())), np.zeros(int(of_pair.sum()))
+        counts[nth[of_word]], scores[nth[of_pair]] = count[of_word], score[of_pair]
         repeats = lists["sentence_train"].astype(np.float64)
-        repeats[nth[~of_word]] = count[~of_word]
-        by_sentence = lambda values: np.diff(np.r_[0, np.cumsum(values[words])][lists["sentence_first"]])
+        repeats[nth[of_sentence]] = count[of_sentence]
+        foreseen = scores[word_pairs(words, lists["sentence_first"])[2]]
+        per_sentence = lambda values: np.diff(np.r_[0, np.cumsum(values)][lists["sentence_first"]])
+        by_sentence = lambda values: per_sentence(values[words])
         by_text = lambda values: np.diff(np.r_[0, np.cumsum(values[lists["sentences"]])][lists["text_first"]])
         with np.errstate(divide="ignore"):
             copied = np.log(np.maximum(repeats - SENTENCE_DISCOUNT, 0))
-        spoken = np.logaddexp(copied, np.log(sentence_pull) + by_sentence(scores) * np.log(10)) - np.log(sentence_total)
+        spoken = np.logaddexp(copied, np.log(sentence_pull) + per_sentence(foreseen) * np.log(10)) - np.log(sentence_total)
         base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))
         return pa.table({
             "doc_id": row["doc_ids"].flatten(), "held_out": row["held"].flatten(), "n_tokens": by_text(np.diff(lists["sentence_first"]).astype(np.int64)),
             "n_known": by_text(by_sentence((counts > 0).astype(np.int64))), "train_tokens": np.full(len(lists["text_first"]) - 1, n, np.int64),
             "base_score": by_text(by_sentence(base)), "score": by_text(spoken / np.log(10))})
 
-    of_words = vocabulary.select("hash", "spelled", "count", "places").mapInArrow(
-        _word_scores(kept, n), "places array<struct<chunk:long,nth:int>>, count long, score double")
-    answers = (of_words.unionByName(shared.select("places", "count", F.lit(float("nan")).alias("score")))
-               .select(F.explode("places").alias("place"), "count", "score").select("place.chunk", "place.nth", "count", "score"))
+    answer = lambda df, kind, score: df.select(F.explode("places").alias("place"), F.lit(kind).alias("kind"), "count", score.alias("score")).select(
+        "place.chunk", "kind", "place.nth", "count", "score")
+    of_pairs = pairs.select("before", "after", "places").join(seats, ["before", "after"])
+    answers = (answer(vocabulary, _OF_WORD, F.lit(0.0)).unionByName(answer(shared, _OF_SENTENCE, F.lit(0.0)))
+               .unionByName(answer(of_pairs, _OF_PAIR, F.log10(F.col("score") / (sweeps - burn_in)))))
     texts = chunks.select("chunk", "words", "doc_ids", "held", "text_first", "sentences", "sentence_first", "sentence_train")
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

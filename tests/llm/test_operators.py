@@ -148,6 +148,19 @@ def test_language_model_prefers_text_like_its_own(documents, texts):
     assert got[0].score > got[0].base_score  # a copy of a training text
 
 
+def test_language_model_knows_what_follows_a_word(spark):
+    """Made-up sentences in which each word has one follower; new ones in that order against the same words in another."""
+    draw = random.Random(80)
+    ring = [f"{w.strip('.')}{i}" for i, w in enumerate(WORDS[:20])]
+    run = lambda at, size: [ring[(at + k) % 20] for k in range(size)]
+    rows = [(i, " ".join(run(draw.randrange(20), draw.randrange(5, 15))) + " .") for i in range(200)]
+    words = run(3, 18)
+    rows += [(1000, " ".join(words) + " ."), (1001, " ".join([words[0], *reversed(words[1:])]) + " .")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(language_model.language_model_scores(docs, docs.doc_id >= 1000))
+    assert got[1000].base_score == pytest.approx(got[1001].base_score) and got[1000].score > got[1001].score + 10
+
+
 def test_quality_is_learnt_from_labels(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper().replace(" ", "!! "), i % 2) for i in range(60)] + [(90, None, None), (91, "", 1)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
