@@ -30,43 +30,42 @@ from churnwise.llm.components import connected_components
 from churnwise.llm.near_dedup import shingle_sets
 from churnwise.llm.tables import read_table, stored
 from churnwise.llm.words import mix, slices
+from churnwise.session import small_side
 
 SIZE, PERCENT = 4, 85
 BLOCK_ROWS, BLOCK_NGRAMS = 1024, 1 << 20  # most rows and n-grams of a block
-
-
-def size_bands(largest: int, percent: int) -> np.ndarray:
-    """Sizes at which bands of set sizes begin; linked sets lie in the same band or in neighbouring ones."""
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return np.array([*starts, starts[-1] * 100 // percent + 1])
+BROADCAST_IDS = 1_000_000  # up to so many documents are looked up where they lie, without moving any text
 
 
 def block_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """For each set the hashes of those column blocks of which a linked set shares at least one."""
+    """For each set the hashes of those column blocks of which a linked set shares at least one.
+
+    Sets of 2**b to 2**(b+1) - 1 members share a division into blocks. A set whose partners
+    can be larger than that is divided in their way as well.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
     flat, owner = np.concatenate([*sets, np.empty(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
-    starts = size_bands(int(sizes.max(initial=0)), percent)
-    own = np.searchsorted(starts, sizes, "right") - 1
+    differing = lambda members: members * (100 - percent) // (100 + percent)
+    own_band, partner = np.frexp(sizes.astype(float))[1].astype(np.int64) - 1, sizes * 100 // percent
     keys, owners = [], []
-    for above in (0, 1):  # its own band, and the next one for partners of that band
-        band = own + above
-        most = 2 * (np.append(starts, starts[-1])[band + 1] - 1) * (100 - percent) // (100 + percent)
-        most[(sizes == 0) | (most == 0)] = -1  # no difference allowed: only equal sets, which are one row
-        blocks = np.where(most < 0, 0, most + 1 + most // 4)
+    for above in (0, 1):
+        band = np.maximum(own_band + above, 0)
+        largest = 2 ** (band + 1) - 1
+        most = differing(sizes + np.minimum(partner, largest))
+        used = (most > 0) & (partner >= largest // 2 + 1)  # where no difference is allowed, only equal sets are linked
+        in_band = differing(2 * largest)
+        blocks = np.where(used, in_band + 1 + in_band // 4, 0)
         first = np.cumsum(blocks) - blocks
-        used = most[owner] >= 0
-        of, gram = owner[used], flat[used]
-        block = (mix(gram + np.uint64(1)) % np.maximum(blocks[of], 1).astype(np.uint64)).astype(np.int64)
-        count = np.bincount(first[of] + block, minlength=blocks.sum())
+        of, gram = owner[used[owner]], flat[used[owner]]
+        block = first[of] + (mix(gram + np.uint64(1)) % blocks[of].astype(np.uint64)).astype(np.int64)
+        count = np.bincount(block, minlength=blocks.sum())
         total = np.zeros(len(count), np.uint64)
-        np.add.at(total, first[of] + block, mix(gram))
+        np.add.at(total, block, mix(gram))
         row = np.repeat(np.arange(len(sets)), blocks)
         column = np.arange(len(row)) - first[row]
         fullest = np.lexsort((column, -count, row))
         fullest = fullest[np.arange(len(row)) - first[row] <= most[row]]
-        keys.append(mix(total[fullest] + mix(band[row[fullest]].astype(np.uint64) << np.uint64(32) | column[fullest].astype(np.uint64))))
+        keys.append(mix(total[fullest] + mix((band[row[fullest]] << 32 | column[fullest]).astype(np.uint64))))
         owners.append(row[fullest])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
@@ -132,7 +131,7 @@ def _product(percent: int):
 
 def _links(documents: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """``a`` is joined with ``b``, for every row of every block (``pivot``, ``i``, ``j``)."""
-    wanted = rows.select("node").distinct()
+    wanted = small_side(rows.select("node").distinct(), BROADCAST_IDS)
     sets = documents.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi").mapInArrow(
         _set_rows(size), "node long, ngrams array<long>").dropDuplicates(["node"])
     return stored(rows.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(
@@ -155,9 +154,9 @@ def joined_documents(documents: DataFrame, size: int = SIZE, percent: int = PERC
     distinct = stored(told.mapInArrow(_described(size, percent), f"{described}, keys array<long>").filter("n_shingles > 0")
                       .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
                                                      F.first("keys").alias("keys")), "distinct")
-    keyed = distinct.select("node", "n", F.explode("keys").alias("key"))
+    keyed = distinct.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot < last")
-    group = stored(keyed.join(shared, "key").select("pivot", "node", "n").distinct(), "groups")
+    group = stored(keyed.join(shared, "key").select("pivot", "node").distinct().join(distinct.select("node", "n"), "node"), "groups")
     blocks = group.groupBy("pivot").agg(F.ceil(F.greatest(F.count("node") / BLOCK_ROWS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     split = group.join(blocks, "pivot").withColumn("i", own_block)
