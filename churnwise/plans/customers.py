@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.plans.sqltext import CLEAN_CUSTOMERS_CTE as _C
 from churnwise.session import source_tag, work_path
 from churnwise.sources import customers as CU
+from churnwise.sources import history as HI
 from churnwise.sources.export import read_csv_table, write_csv_table
 
 
@@ -38,6 +39,21 @@ UPSERT_LATEST_CUSTOMERS_SQL = f"""WITH {_C}
 SELECT * FROM C QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC) = 1"""
 
 
+def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the snapshot into the stored history: each customer's states with the period in which they were valid."""
+    return HI.build_customer_history(spark, data_dir)
+
+
+_STATE = ", ".join(HI.STATE_COLUMNS)
+BUILD_CUSTOMER_HISTORY_SQL = f"""WITH {_C},
+seen AS (SELECT DISTINCT * FROM C),
+compared AS (SELECT *, row({_STATE}) AS state, lag(row({_STATE})) OVER w AS earlier, row_number() OVER w AS place
+             FROM seen WINDOW w AS (PARTITION BY customerID ORDER BY exported_at))
+SELECT customerID, {_STATE}, exported_at AS valid_from,
+       lead(exported_at) OVER (PARTITION BY customerID ORDER BY exported_at) AS valid_to
+FROM compared WHERE place = 1 OR state IS DISTINCT FROM earlier"""
+
+
 HOUSEHOLDS_SQL = """SELECT Partner, Dependents, count(*) AS num_customers, sum(Churn) AS num_churned,
        avg(TotalCharges) AS avg_total_charges
 FROM customers GROUP BY Partner, Dependents"""

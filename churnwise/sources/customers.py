@@ -58,7 +58,7 @@ def import_customer_csv(spark: SparkSession, path: str, output: str | None = Non
     """
     target = output or work_path(spark, "tables", source_tag(spark, path), "customers")
     write_table(clean_customers(read_csv_extract(spark, path, SUBSCRIBERS)), target, name="customers")
-    return spark.read.schema(_clean_schema()).parquet(target)
+    return spark.read.schema(clean_schema()).parquet(target)
 
 
 def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
         return load_customer_snapshot(spark, data_dir)
-    return spark.read.schema(_clean_schema()).parquet(path)
+    return spark.read.schema(clean_schema()).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, name: str | None = None, partition_by=None) -> int:
@@ -97,10 +97,10 @@ def load_customer_snapshot(spark: SparkSession, data_dir: str, output: str | Non
     """
     path = output or work_path(spark, "tables", source_tag(spark, data_dir), "customers")
     write_table(read_customers(spark, data_dir), path, name="customers")
-    return spark.read.schema(_clean_schema()).parquet(path)
+    return spark.read.schema(clean_schema()).parquet(path)
 
 
-def _clean_schema():
+def clean_schema():
     from pyspark.sql import types as T
     fields = []
     for field in SUBSCRIBERS.fields:
@@ -133,18 +133,24 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str,
     half-written table and a failed merge leaves the current version intact.
     Merging is idempotent and order-independent (a maximum per key).
     """
-    current = _current_version(spark, table_path)
+    current = current_version(spark, table_path)
     merged = batch.select(*batch.columns)
     if current is not None:
         merged = spark.read.parquet(current).select(*batch.columns).unionByName(merged)
     latest = latest_per_key(merged, key, order)
-    version = 1 if current is None else int(os.path.basename(current).split("=")[1]) + 1
-    target = os.path.join(table_path, f"version={version:06d}")
+    target = next_version(table_path, current)
     latest.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def _current_version(spark: SparkSession, table_path: str) -> str | None:
+def next_version(table_path: str, current: str | None) -> str:
+    """Where the version after ``current`` goes."""
+    number = 1 if current is None else int(os.path.basename(current).split("=")[1]) + 1
+    return os.path.join(table_path, f"version={number:06d}")
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The newest whole version of a table that is kept as numbered versions, if there is one."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):

@@ -21,11 +21,11 @@ from churnwise.session import build_session
 from churnwise.plans.customers import query_stored_customers, upsert_latest_customers
 from churnwise.plans.requests import stream_validate_score_requests
 from churnwise.session import source_tag, work_path
-from churnwise.sources.customers import _current_version
+from churnwise.sources.customers import current_version
 shared, data = sys.argv[1:]
 spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.checkpoint.dir": shared})
 table = work_path(spark, "tables", source_tag(spark, data), "current_customers")
-print("before", (_current_version(spark, table) or "none").rsplit("/", 1)[-1])
+print("before", (current_version(spark, table) or "none").rsplit("/", 1)[-1])
 print("rows", upsert_latest_customers(spark, data).count(), stream_validate_score_requests(spark, data).count(),
       query_stored_customers(spark, data, "SELECT count(*) FROM customers").first()[0])
 """
