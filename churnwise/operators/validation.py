@@ -26,7 +26,7 @@ from churnwise.sources.tables import FEATURE_FIELDS
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # Strict JSON only; a repeated field takes its last value.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _get(v: Column, dtype: str) -> Column:
@@ -60,9 +60,16 @@ def _parse_text(node: Column, kind: Column) -> Column:
 
 
 def parsed_fields(body: Column) -> Column:
-    """The 19 fields of a request body as JSON values; null if the body is not a JSON object."""
-    schema = ", ".join(f"{name} VARIANT" for name, _ in FEATURE_FIELDS) + ", _broken STRING"
-    return F.when(body.rlike(r"^[ \t\r\n]*\{"), F.from_json(body, schema, _STRICT))
+    """The 19 fields of a request body as JSON values; null if the body is not one JSON object and nothing else.
+
+    Spark's parser stops at the end of the first value. So the body is parsed as the first element of a list
+    whose second one has to be found as well. It holds the body's hash, which no body can hold itself.
+    """
+    fields = ", ".join(f"{name}: VARIANT" for name, _ in FEATURE_FIELDS)
+    text = F.concat(F.lit("["), body, F.lit(',{"_end":"'), F.md5(body), F.lit('"}]'))
+    listed = F.from_json(text, f"ARRAY<STRUCT<{fields}, _end: STRING>>", _STRICT)
+    whole = (F.size(listed) == 2) & (listed[1]["_end"] == F.md5(body))
+    return F.when(body.rlike(r"^[ \t\r\n]*\{") & whole, listed[0])
 
 
 def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = (), sent: tuple[str, ...] = ()) -> DataFrame:
@@ -78,7 +85,7 @@ def validate_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] =
         kinds[type(dtype)](F.col(f"_sent.{name}"), F.call_function("schema_of_variant", F.col(f"_sent.{name}"))).alias(name)
         for name, dtype in FEATURE_FIELDS])
     # Spark does not move a later filter on ``valid`` below a random value. It would parse each body again for every field there.
-    readable = F.col("_sent").isNotNull() & F.col("_sent._broken").isNull() & (F.rand(0) >= 0)
+    readable = F.col("_sent").isNotNull() & (F.rand(0) >= 0)
     staged = parsed.select(*keep, F.when(readable, typed).alias("_typed"))
     failing = F.array_sort(F.array_compact(F.array(
         *[F.when(F.col(f"_typed.{name}").isNull(), F.lit(name)) for name, _ in FEATURE_FIELDS])))

@@ -100,9 +100,9 @@ def test_classification_metrics_and_auc(spark):
 
 
 def test_decisions(spark):
-    df = spark.createDataFrame([(p,) for p in [0.39996, 0.4, 0.4093, 0.5, 0.7]], "churn_probability double")
+    df = spark.createDataFrame([(p,) for p in [0.39996, 0.4, 0.46125, 0.5, 0.7]], "churn_probability double")
     got = [(r.churn_probability, r.churn_prediction, r.risk_tier) for r in M.decide(df).collect()]
-    assert got == [(0.4, 0, "low"), (0.4, 0, "medium"), (0.4093, 0, "medium"), (0.5, 1, "medium"), (0.7, 1, "high")]
+    assert got == [(0.4, 0, "low"), (0.4, 0, "medium"), (0.4613, 0, "medium"), (0.5, 1, "medium"), (0.7, 1, "high")]
 
 
 def test_layout_and_encoding(spark):

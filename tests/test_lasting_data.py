@@ -48,6 +48,17 @@ def test_import_of_padded_and_turned_csv(spark, tmp_path, data_root):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_import_of_files_with_different_headers(spark, tmp_path, data_root):
+    """Made-up deliveries in one folder: two column orders, and an empty file."""
+    raw = read_table(spark, f"{data_root}/sf0.001", "subscribers").withColumn("Contract", F.when(F.col("tenure") > 9, "a\n\"b\", ").otherwise("NA"))
+    for name, part in {"first": raw.filter("tenure < 20"), "second": raw.filter("tenure >= 20 or tenure is null").select(*sorted(raw.columns))}.items():
+        write_csv_table(part.repartition(2), str(tmp_path / "csv" / name))
+    (tmp_path / "csv" / "first" / "part-empty.csv").write_text("")
+    got = import_customer_csv(spark, str(tmp_path / "csv" / "*"), str(tmp_path / "customers"))
+    expected = clean_customers(raw)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty() and not got.isEmpty()
+
+
 def test_padded_columns_of_a_parquet_table(spark, tmp_path, data_root):
     raw = read_table(spark, f"{data_root}/sf0.001", "subscribers")
     raw.withColumnRenamed("Contract", " Contract ").write.parquet(str(tmp_path / "subscribers.parquet"))

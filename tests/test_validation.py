@@ -2,59 +2,56 @@
 
 import json
 
+import pytest
+
 from churnwise.operators.validation import validate_records
-from churnwise.sources.tables import FEATURE_NAMES
-
-# A well-formed request, made up for the test.
-GOOD = {"gender": "Male", "SeniorCitizen": 1, "Partner": "No", "Dependents": "Yes", "tenure": 31,
-        "PhoneService": "No", "MultipleLines": "No phone service", "InternetService": "Fiber optic", "OnlineSecurity": "Yes",
-        "OnlineBackup": "No", "DeviceProtection": "Yes", "TechSupport": "Yes", "StreamingTV": "Yes",
-        "StreamingMovies": "Yes", "Contract": "Two year", "PaperlessBilling": "No",
-        "PaymentMethod": "Mailed check", "MonthlyCharges": 48.6, "TotalCharges": 1506.6}
-
-
-def _with(**changes):
-    body = dict(GOOD)
-    for key, value in changes.items():
-        if value is _MISSING:
-            body.pop(key)
-        else:
-            body[key] = value
-    return json.dumps(body)
-
-
-_MISSING = object()
-
-CASES = [
-    (_with(), True, []),
-    (json.dumps(GOOD, indent=2), True, []),
-    (_with(tenure="12", SeniorCitizen=" 1 "), True, []),
-    (_with(tenure=12.0, SeniorCitizen=True), True, []),
-    (_with(tenure=-4, Contract="month‑to‑month", extra_field="x" * 500), True, []),
-    (_with(MonthlyCharges="70.35", TotalCharges=" 1e3 "), True, []),
-    (_with(MonthlyCharges=False), True, []),
-    (_with(tenure="twelve", TotalCharges="1,234.5"), False, ["TotalCharges", "tenure"]),
-    (_with(tenure=12.5, gender=1), False, ["gender", "tenure"]),
-    (_with(tenure="n/a", MonthlyCharges=None, Partner=_MISSING), False, ["MonthlyCharges", "Partner", "tenure"]),
-    (_with(TotalCharges="NaN", SeniorCitizen=""), False, ["SeniorCitizen", "TotalCharges"]),
-    (_with()[:-20], False, ["body"]),
-    ("[1, 2, 3]", False, ["body"]),
-    ("null", False, ["body"]),
-    (None, False, ["body"]),
-]
-
-
-def test_validation_cases(spark):
-    df = spark.createDataFrame([(i, body) for i, (body, _, _) in enumerate(CASES)], "request_id long, body string")
-    got = {r.request_id: r for r in validate_records(df, keep=("request_id",)).collect()}
-    for i, (_, valid, errors) in enumerate(CASES):
-        assert got[i].valid == valid, i
-        assert list(got[i].errors) == errors, i
-    assert got[2].tenure == 12 and got[2].SeniorCitizen == 1
-    assert got[3].tenure == 12 and got[3].SeniorCitizen == 1
-    assert got[4].tenure == -4 and got[4].Contract == "month‑to‑month"
-    assert got[5].TotalCharges == 1000.0 and got[6].MonthlyCharges == 0.0
-    assert all(getattr(got[7], name) is None for name in FEATURE_NAMES)
+from churnwise.sources.tables import FEATURE_FIELDS, FEATURE_NAMES
+
+SENT = {"string": "some text", "integer": 5, "double": 2.5}
+
+
+def body(_indent=None, _without=(), **changes):
+    """A request made up for the test: a value of the right kind in every field, but for the changes."""
+    fields = {name: SENT[dtype.typeName()] for name, dtype in FEATURE_FIELDS if name not in _without}
+    return json.dumps(fields | changes, indent=_indent)
+
+
+def checked(spark, text):
+    return validate_records(spark.createDataFrame([(text,)], "body string")).first()
+
+
+ACCEPTED = {
+    "as sent": (body(), {"tenure": 5, "gender": "some text", "TotalCharges": 2.5}),
+    "over several lines": (body(_indent=3) + "\n", {"tenure": 5}),
+    "whole numbers as text": (body(tenure="+7", SeniorCitizen="\t0 "), {"tenure": 7, "SeniorCitizen": 0}),
+    "a zero fraction, and true": (body(tenure=9.0, SeniorCitizen=True), {"tenure": 9, "SeniorCitizen": 1}),
+    "no range, level or extra field is checked": (body(tenure=-3, Contract=" \u2011 ", more=["x" * 300]), {"tenure": -3, "Contract": " \u2011 "}),
+    "numbers as text, and false": (body(MonthlyCharges="-0.5", TotalCharges=" 2E2 "), {"MonthlyCharges": -0.5, "TotalCharges": 200.0}),
+    "a switch for a charge": (body(MonthlyCharges=False), {"MonthlyCharges": 0.0}),
+}
+FAILING = {
+    "words and separators": (body(tenure="nine", TotalCharges="9,9"), ["TotalCharges", "tenure"]),
+    "a fraction, and a number for text": (body(tenure=0.5, Partner=0), ["Partner", "tenure"]),
+    "missing and null": (body(_without=["Contract"], gender=None), ["Contract", "gender"]),
+    "not finite, and empty": (body(MonthlyCharges="Infinity", SeniorCitizen=" "), ["MonthlyCharges", "SeniorCitizen"]),
+}
+UNREADABLE = {"cut off": body()[:-9], "a list": "[3]", "a word": "true", "nothing": None, "empty": "", "text after it": body() + " xyz",
+              "a bracket too many": body() + "}", "two objects": body() + body(), "two with a comma": body() + "," + body(),
+              "the end of a list": body() + "] " + body(), "text before it": "x " + body()}
+
+
+@pytest.mark.parametrize("case", ACCEPTED)
+def test_accepted_bodies(spark, case):
+    text, values = ACCEPTED[case]
+    row = checked(spark, text)
+    assert row.valid and row.errors == [] and {name: row[name] for name in values} == values
+
+
+@pytest.mark.parametrize("case", [*FAILING, *UNREADABLE])
+def test_rejected_bodies(spark, case):
+    text, errors = FAILING.get(case) or (UNREADABLE[case], ["body"])
+    row = checked(spark, text)
+    assert not row.valid and row.errors == errors and all(row[name] is None for name in FEATURE_NAMES)
 
 
 def test_rejection_reasons_sum_to_failures(spark, data_root):
