@@ -13,8 +13,9 @@ import json
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,12 @@ def _prepare(train: DataFrame, layout: Layout, scaled: bool) -> list:
     name = "_unscaled" if scaled else "features"
     stages.append(VectorAssembler(inputCols=[f"_n_{c}" for c in layout.numeric] + one_hot, outputCol=name, handleInvalid="keep"))
     if scaled:
-        scaler = StandardScaler(withMean=True, withStd=True, inputCol=name, outputCol="features")
+        scaler = StandardScaler(withMean=True, withStd=True, inputCol=name, outputCol="_scaled")
         stages.append(scaler.fit(PipelineModel(stages=stages).transform(train)))
+        # The scaler divides by the sample's deviation; this makes it the population's.
+        rows = max(train.count(), 2)
+        stages.append(ElementwiseProduct(scalingVec=Vectors.dense([(rows / (rows - 1)) ** 0.5] * len(layout.names)),
+                                         inputCol="_scaled", outputCol="features"))
     return stages
 
 
@@ -171,6 +176,12 @@ def read_text(path: str) -> str:
     return "\n".join(lines)
 
 
+def folder_names(path: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    _, jpath, fs = _jvm_fs(path)
+    return [found.getPath().getName() for found in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def path_exists(path: str) -> bool:
     _, jpath, fs = _jvm_fs(path)
     return bool(fs.exists(jpath))

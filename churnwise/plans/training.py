@@ -90,15 +90,18 @@ def train_model(train: DataFrame, kind: str, params: dict | None = None):
     return model, layout
 
 
-def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the model of one kind for the present rows and parameters is stored."""
-    customers = read_customers(spark, data_dir)
+def contents_key(customers: DataFrame, settings) -> str:
+    """A short name for these rows, in whatever order, and settings."""
     row = F.xxhash64(*customers.columns)
     contents = customers.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((*contents, settings, SEED)).encode()).hexdigest()[:16]
+
+
+def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where the model of one kind for the present rows and parameters is stored."""
     settings = {"boosted_trees": MO.BOOSTED_TREES, "random_forest": MO.RANDOM_FOREST,
-                "neural_net": [MO.NEURAL_NET_HIDDEN, MO.NEURAL_NET_EPOCHS]}[kind]
-    key = hashlib.sha1(repr((*contents, settings, SEED)).encode()).hexdigest()[:16]
-    return work_path(spark, "models", f"{kind}-{key}")
+                "neural_net": [MO.NEURAL_NET_HIDDEN, MO.NEURAL_NET_EPOCHS, "population deviation"]}[kind]
+    return work_path(spark, "models", f"{kind}-{contents_key(read_customers(spark, data_dir), settings)}")
 
 
 def _train_and_store(spark: SparkSession, data_dir: str, kind: str, path: str):
@@ -109,6 +112,14 @@ def _train_and_store(spark: SparkSession, data_dir: str, kind: str, path: str):
     return model, layout, extra
 
 
+def trained_model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where the model of one kind for these rows lies, trained and stored first if absent."""
+    path = model_path(spark, data_dir, kind)
+    if not MO.path_exists(f"{path}/training.json"):
+        _train_and_store(spark, data_dir, kind, path)
+    return path
+
+
 def trained_model(spark: SparkSession, data_dir: str, kind: str):
     """The stored model of one kind for these rows, trained and stored first if absent: (pipeline, layout, extra metadata)."""
     path = model_path(spark, data_dir, kind)
@@ -203,7 +214,7 @@ def _fitter(model_type: str, params: dict):
     elif model_type == "random_forest":
         spark_params = {"numTrees": params["n_estimators"], "maxDepth": params["max_depth"]}
     else:
-        spark_params = params
+        raise ValueError(model_type)
     return lambda train: train_model(train, model_type, spark_params)
 
 
@@ -226,14 +237,23 @@ def tracked_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_id", "run_name", "model_type", "params", "metrics", "artifact_uri")
 
 
-def log_training_run(spark: SparkSession, data_dir: str, experiment: str = "churn-training",
-                     run_name: str = "rf_n100_d6", model_type: str = "random_forest",
-                     params: dict | None = None) -> DataFrame:
-    """Fit one classifier on the split, evaluate it on the holdout and append the run."""
+def log_training_run(spark: SparkSession, data_dir: str, experiment: str = "churn-training", run_name: str = "rf_n100_d6",
+                     classifier=None) -> DataFrame:
+    """Fit a classifier on the split, evaluate it on the holdout and append the run.
+
+    ``classifier`` is any MLlib classifier that gives probabilities; a class-balanced random forest by default.
+    """
     from churnwise.operators.tracking import log_run
-    params = params or {"n_estimators": 100, "max_depth": 6, "class_weight": "balanced"}
+    if classifier is None:
+        model_type, params = "random_forest", {"n_estimators": 100, "max_depth": 6, "class_weight": "balanced"}
+        fit = _fitter(model_type, params)
+    else:
+        model_type, params = type(classifier).__name__, {p.name: v for p, v in classifier.extractParamMap().items()}
+
+        def fit(train: DataFrame):
+            layout = FE.fit_layout(train)
+            return MO.fit_classifier(train, layout, classifier), layout
     split = split_customers(spark, data_dir)
-    row = log_run(spark, run_store(spark, data_dir), experiment, run_name, model_type, params,
-                  _fitter(model_type, params), split.where(F.col("split") == "train"),
-                  split.where(F.col("split") == "test"))
+    row = log_run(spark, run_store(spark, data_dir), experiment, run_name, model_type, params, fit,
+                  split.where(F.col("split") == "train"), split.where(F.col("split") == "test"))
     return row.select("run_id", "experiment", "run_name", "params", "metrics", "artifact_uri")
