@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators.validation import validate_records
+from churnwise.session import settings
 from churnwise.sources.tables import SCORE_REQUESTS
 
+# The ids seen so far lie in RocksDB on the executors' disks, with one bounded cache for all tasks of an
+# executor. Checkpoints hold what changed since the last one.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 REQUEST_KEYS = ("request_id", "customerID", "channel", "received_at")
 
 
@@ -38,7 +46,7 @@ def read_request_stream(spark: SparkSession, path: str, files_per_batch: int | N
 def validated_stream(stream: DataFrame) -> DataFrame:
     """Deduplicated, validated requests of a request stream.
 
-    The ids of all requests are kept as state, spread over the tasks. A watermark
+    The ids of all requests are kept as state on disk, spread over the tasks. A watermark
     would bound that state, but it drops requests that arrive late for the first time.
     """
     unique = stream.dropDuplicates(["request_id"])
@@ -57,10 +65,12 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, partition_by=("valid"
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    with settings(df.sparkSession, STATE_ON_DISK):  # a query keeps the settings that it was started with
+        query = writer.start()
+    if available_now:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
 def validate_request_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -61,3 +61,15 @@ def test_stream_restart_gives_batch_rows(spark, tmp_path, data_root):
     assert got.count() == batch.count() == got.select("request_id").distinct().count()
     assert set(map(_row_key, got.collect())) == set(map(_row_key, batch.collect()))
     assert got.where(~F.col("valid")).count() == batch.where(~F.col("valid")).count()
+
+
+def test_stream_state_lies_on_disk(spark, tmp_path):
+    """Ids are remembered in RocksDB files, and the session's own settings stay as they were."""
+    from churnwise.sources.tables import SCORE_REQUESTS
+    key, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for name in ("first", "second"):  # the same made-up requests are delivered twice
+        spark.createDataFrame([(i, None, "web", None, None, "{}") for i in range(50)], SCORE_REQUESTS).write.parquet(str(tmp_path / "in" / name))
+        got = validate_request_stream(spark, str(tmp_path / "in" / "*"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        assert got.count() == 50
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog")) and not list((tmp_path / "checkpoint" / "state").rglob("*.delta"))
+    assert spark.conf.get(key) == before
