@@ -7,46 +7,27 @@ documents meet in a table if they agree in some sub-key of both collections,
 which for similarity J has probability (1 - (1 - J**r)**m)**2: 0.9999 at the
 default threshold of 0.85.
 
-Documents with equal shingle sets are taken together first. In each table
-bucket, all members are then compared with one of them, so a bucket of n costs
-n comparisons. This is repeated with other members for the buckets that it
-leaves in several components. Members that are then still apart are compared if
-they share one of their rarest shingles, as similar sets must: copies with many
-edits of their own so seldom meet. Pairs whose minimum hashes agree too rarely for
-the threshold are passed over; all others are confirmed on the full shingle sets.
+Documents with equal shingle sets are taken together first. All that meet in a
+table are then gathered under the smallest of them, and every pair of such a group
+is verified on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.overlaps import linked_in_groups
 from churnwise.llm.tables import read_table, stored
-from churnwise.llm.words import RunHasher, mix, slices, split_words
+from churnwise.llm.words import mix, shingle_sets, slices
 
 SHINGLE, PERCENT = 5, 85
-SUBKEYS, HASHES, ROUNDS = 8, 2, 2
-MISSED = 1e-6  # chance of passing over a pair at the threshold for its minimum hashes
-
-
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of ``size`` words; a shorter text is one run."""
-    words = split_words(texts, lower=True)
-    hasher, sets = RunHasher(words.hashes), []
-    at = np.arange(max(0, len(words.hashes) - size + 1))
-    runs = hasher.runs(at, at + size)
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        if b - a >= size:
-            sets.append(np.unique(runs[a:b - size + 1]))
-        else:
-            sets.append(hasher.runs(np.array([a]), np.array([b]))[:int(b > a)])
-    return sets
+SUBKEYS, HASHES = 8, 2
 
 
 def _signature_rows(size: int, subkeys: int, hashes: int):
@@ -61,74 +42,20 @@ def _signature_rows(size: int, subkeys: int, hashes: int):
             starts = np.cumsum(counts)[full] - counts[full]
             ids = np.zeros((2, len(sets)), np.uint64)
             keys = np.zeros((len(sets), 2 * subkeys), np.uint64)
-            sketch = np.zeros((len(sets), 8 * -(-len(factors) // 8)), np.uint8)
             if len(full):
                 ids[0, full] = np.add.reduceat(flat, starts)
                 ids[1, full] = np.add.reduceat(mix(flat), starts)
                 for i, factor in enumerate(factors):
-                    least = mix(np.minimum.reduceat(flat * factor, starts))
-                    keys[full, i // hashes] = mix(keys[full, i // hashes] + least)
-                    sketch[full, i] = least.astype(np.uint8)
+                    keys[full, i // hashes] = mix(keys[full, i // hashes] + mix(np.minimum.reduceat(flat * factor, starts)))
             lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1]),
                                                        pa.array(np.ascontiguousarray(x).ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), *(pa.array(x.view(np.int64)) for x in ids),
-                 lists(keys[:, :subkeys]), lists(keys[:, subkeys:]), lists(sketch.view(np.int64))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "left", "right", "sketch"])
-    return rows
-
-
-def _set_rows(size: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), size)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
+                 lists(keys[:, :subkeys]), lists(keys[:, subkeys:])],
+                ["doc_id", "n_shingles", "set_a", "set_b", "left", "right"])
     return rows
 
 
-def least_agreement(count: int, similarity: float) -> int:
-    """How many of ``count`` minimum hashes agree in all but ``MISSED`` of the pairs of this similarity."""
-    below = 0.0
-    for n in range(count + 1):
-        below += comb(count, n) * similarity**n * (1 - similarity) ** (count - n)
-        if below > MISSED:
-            return n
-    return count
-
-
-def _differing(a: str, b: str, longs: int) -> Column:
-    """In how many bytes two sketches differ."""
-    def bytes_set(x: Column) -> Column:
-        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
-        return F.bit_count(x)
-    return sum((bytes_set(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(longs)), F.lit(0))
-
-
-def _full_sets(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and ``shingles`` of the documents in ``ids``."""
-    return stored(documents.join(ids, "doc_id").select("doc_id", "text").mapInArrow(
-        _set_rows(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
-
-
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    sets = _full_sets(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), documents, size)
-    named = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(named("b"), "b").join(named("a"), "a")
-            .filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
-
-
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """For each class so many of its rarest shingles that any class similar enough has one of its own rarest among them."""
-    listed = sets.select(F.col("doc_id").alias("class"), F.explode("shingles").alias("shingle"))
-    ranked = (listed.join(listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "shingle")
-              .groupBy("class").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ranked")))
-    needed = F.size("ranked") - F.ceil(F.size("ranked") * F.lit(percent) / 100) + 1
-    return ranked.select("class", F.explode(F.slice("ranked", 1, needed.cast("int"))).alias("one")).select("class", "one.shingle")
-
-
 def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
                     subkeys: int = SUBKEYS, hashes: int = HASHES) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -143,52 +70,21 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = PE
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stored(documents.mapInArrow(
         _signature_rows(size, subkeys, hashes),
-        "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>, sketch array<long>"), "signatures")
-    classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"),
-                    F.first("left").alias("left"), F.first("right").alias("right"), F.first("sketch").alias("sketch")))
-    classes = stored(classes, "classes")
-    tables = (classes.select("class", "n", F.explode("left").alias("l"), "right")
-              .select("class", "n", "l", F.explode("right").alias("r"))
-              .select("class", "n", F.xxhash64("l", "r").alias("key")))
-    shared = tables.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("key")
-    mixed = stored(tables.join(shared, "key").withColumn("part", F.col("class")), "buckets")
-
-    hashes_used = 2 * subkeys * hashes
-    longs, most = -(-hashes_used // 8), hashes_used - least_agreement(hashes_used, percent / 100)
-    sketches = lambda side: classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}"))
-    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_differing("of_a", "of_b", longs) <= most)
-    links = parts = None
-
-    def linked(pairs: DataFrame) -> None:
-        """Confirm the pairs, and bring components and the buckets that span several of them up to date."""
-        nonlocal links, parts, mixed
-        pairs = stored(pairs, "pairs")
-        found = stored(_confirmed(pairs, documents, size, percent), "confirmed")
-        links = found if links is None else links.union(found)
-        parts = connected_components(links)
-        placed = mixed.drop("part").join(parts.withColumnRenamed("node", "class"), "class", "left").select(
-            "key", "class", "n", F.coalesce("component", "class").alias("part"))
-        apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("key")
-        mixed = stored(placed.join(apart, "key"), "buckets")
-
-    for turn in range(ROUNDS):
-        pivots = mixed.groupBy("key").agg(F.min(F.struct(F.xxhash64("class", F.lit(turn)).alias("rank"), "class", "part")).alias("pivot"))
-        star = (mixed.join(pivots, "key").filter("part <> pivot.part")
-                .select(F.least("class", "pivot.class").alias("a"), F.greatest("class", "pivot.class").alias("b")).distinct())
-        linked(star.join(sketches("a"), "a").join(sketches("b"), "b").filter(alike).select("a", "b"))
-    apart = stored(mixed.select("class", "part").distinct(), "apart")
-    rare = _rarest(_full_sets(apart.select(F.col("class").alias("doc_id")), documents, size), percent)
-    rare = stored(rare.join(apart, "class").join(classes.select("class", "n", "sketch"), "class"), "rarest")
-    side = lambda name: rare.select("shingle", *(F.col(c).alias(f"{n}_{name}") for c, n in
-                                                 (("class", "class"), ("part", "part"), ("n", "n"), ("sketch", "of"))))
-    linked(side("a").join(side("b"), "shingle").filter((F.col("class_a") < F.col("class_b")) & (F.col("part_a") != F.col("part_b")) & alike)
-           .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"), "signatures")
+    classes = stored(signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
+                     .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
+                          F.first("left").alias("left"), F.first("right").alias("right")), "classes")
+    tables = (classes.select("node", F.explode("left").alias("l"), "right")
+              .select("node", "l", F.explode("right").alias("r"))
+              .select("node", F.xxhash64("l", "r").alias("key")))
+    shared = tables.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot < last")
+    group = stored(tables.join(shared, "key").select("pivot", "node").distinct().join(classes.select("node", "n"), "node"), "groups")
+    parts = connected_components(linked_in_groups(documents.filter("doc_id is not null"), group, size, percent))
     members = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(
-        classes.select("set_a", "set_b", "class"), ["set_a", "set_b"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")).otherwise(F.col("doc_id"))
-    return (members.join(parts.withColumnRenamed("node", "class"), "class", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+        classes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
+    return (members.join(parts, "node", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

@@ -6,15 +6,7 @@ together S members that are similar enough differ in at most
 d = S * (1 - t) / (1 + t) of them. So the columns are dealt to a few more than d
 blocks; a linked pair agrees wholly in more than the surplus of them, and the
 d + 1 fullest blocks of either document contain one that agrees. Rows that agree
-in a block are gathered under the smallest of them. Their overlaps are counted
-over whole rows, next to rows within the bounds that a set's size puts on its
-partners' sizes, and pairs below the threshold are dropped at once.
-
-A large group is multiplied in square blocks: first each block with itself and
-with the group's smallest document; what is not linked with that document is
-then multiplied with all other blocks. Copies so cost one comparison each, however many
-there are. A task returns no pairs, only for each row the smallest one that it
-is linked with, directly or by others.
+in a block are gathered under the smallest of them and multiplied.
 """
 
 from __future__ import annotations
@@ -27,14 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.near_dedup import shingle_sets
+from churnwise.llm.overlaps import linked_in_groups, long_lists
 from churnwise.llm.tables import read_table, stored
-from churnwise.llm.words import mix, slices
-from churnwise.session import small_side
+from churnwise.llm.words import mix, shingle_sets, slices
 
 SIZE, PERCENT = 4, 85
-BLOCK_ROWS, BLOCK_NGRAMS = 1024, 1 << 20  # most rows and n-grams of a block
-BROADCAST_IDS = 1_000_000  # up to so many documents are looked up where they lie, without moving any text
 
 
 def block_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
@@ -72,10 +61,6 @@ def block_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return np.split(keys[order], np.searchsorted(owners[order], np.arange(1, len(sets)))) if sets else []
 
 
-def _lists(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-
-
 def _described(size: int, percent: int | None):
     """Rows of ``doc_id``, set size and the set's 128-bit hash, with the block keys if ``percent`` is given."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,59 +70,11 @@ def _described(size: int, percent: int | None):
             columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                        "set_a": sums[0], "set_b": sums[1]}
             if percent is not None:
-                columns["keys"] = _lists(block_keys(sets, percent))
+                columns["keys"] = long_lists(block_keys(sets, percent))
             yield pa.RecordBatch.from_pydict(columns)
     return rows
 
 
-def _set_rows(size: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "ngrams": _lists(shingle_sets(batch.column("text"), size))})
-    return rows
-
-
-def _product(percent: int):
-    """The links between a block's ``left`` and ``right`` rows, as the smallest node that each node is joined with."""
-    def rows(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sizes = table["n"].to_numpy()
-        table = table.take(np.argsort(sizes, kind="stable"))
-        sizes = table["n"].to_numpy()
-        nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
-        joined = np.arange(len(nodes))
-        ngrams = table["ngrams"].combine_chunks()
-        column = np.unique(ngrams.flatten().to_numpy(), return_inverse=True)[1]
-        ends = np.cumsum(sizes)
-        right = table["right"].to_numpy(zero_copy_only=False)
-        inside = np.zeros(column.max() + 1, np.int32)
-        for i in np.flatnonzero(table["left"].to_numpy(zero_copy_only=False)):
-            low = np.searchsorted(sizes, -(-sizes[i] * percent // 100))
-            high = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
-            near = joined[place[low:high]]
-            if (near[right[low:high]] == joined[place[i]]).all():
-                continue
-            mine = column[ends[i] - sizes[i]:ends[i]]
-            inside[mine] = 1
-            shared = np.add.reduceat(inside[column[ends[low] - sizes[low]:ends[high - 1]]], (ends - sizes)[low:high] - ends[low] + sizes[low])
-            inside[mine] = 0
-            linked = right[low:high] & (100 * shared >= percent * (sizes[i] + sizes[low:high] - shared))
-            if linked.any():
-                met = np.append(near[linked], joined[place[i]])
-                joined[np.isin(joined, met)] = met.min()
-        return pa.table({"pivot": pa.array(np.full(len(nodes), key[0].as_py())), "a": nodes, "b": nodes[joined]})
-    return rows
-
-
-def _links(documents: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a`` is joined with ``b``, for every row of every block (``pivot``, ``i``, ``j``)."""
-    wanted = small_side(rows.select("node").distinct(), BROADCAST_IDS)
-    sets = documents.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi").mapInArrow(
-        _set_rows(size), "node long, ngrams array<long>").dropDuplicates(["node"])
-    return stored(rows.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(
-        _product(percent), "pivot long, a long, b long"), "overlaps")
-
-
 def joined_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -157,26 +94,8 @@ def joined_documents(documents: DataFrame, size: int = SIZE, percent: int = PERC
     keyed = distinct.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot < last")
     group = stored(keyed.join(shared, "key").select("pivot", "node").distinct().join(distinct.select("node", "n"), "node"), "groups")
-    blocks = group.groupBy("pivot").agg(F.ceil(F.greatest(F.count("node") / BLOCK_ROWS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    split = group.join(blocks, "pivot").withColumn("i", own_block)
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    both = [F.lit(True).alias("left"), F.lit(True).alias("right")]
-    squares = (split.filter("pivot <> node").select("pivot", "i", F.col("i").alias("j"), "node", "n", *both)
-               .union(split.filter("pivot = node").select("pivot", every("blocks").alias("i"), "node", "n")
-                      .select("pivot", "i", F.col("i").alias("j"), "node", "n", *both)))
-    links = _links(told, squares, size, percent)
-    large = split.filter("blocks > 1")
-    rest = stored(large.join(links.filter("b = pivot").select("pivot", F.col("a").alias("node")).distinct(), ["pivot", "node"], "left_anti"), "rest")
-    if rest.head(1):
-        parts = rest.groupBy("pivot").agg(F.ceil(F.greatest(F.count("node") / BLOCK_ROWS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("parts"))
-        part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-        links = links.union(_links(
-            told, rest.join(parts, "pivot").select("pivot", part.alias("i"), every("blocks").alias("j"), "node", "n",
-                                                   F.lit(True).alias("left"), F.lit(False).alias("right"))
-            .union(large.join(parts, "pivot").select("pivot", every("parts").alias("i"), F.col("i").alias("j"), "node", "n",
-                                                     F.lit(False).alias("left"), F.lit(True).alias("right"))), size, percent))
-    parts = connected_components(links.select("a", "b")).withColumnRenamed("component", "reached")
+    links = linked_in_groups(told, group, size, percent)
+    parts = connected_components(links).withColumnRenamed("component", "reached")
     return (documents.mapInArrow(_described(size, None), described)
             .join(distinct.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left").join(parts, "node", "left")
             .select("doc_id", "n_shingles",

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from churnwise.llm import ngram_join
+from churnwise.llm import ngram_join, overlaps
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "su") for b in ("ban", "dor", "fel", "gis", "hum")]
 
@@ -38,10 +38,10 @@ def plain_components(rows):
             return {i: (len(sets[i]), reached[i]) for i in ids}
 
 
-@pytest.mark.parametrize("block_rows", [ngram_join.BLOCK_ROWS, 7])
+@pytest.mark.parametrize("block_rows", [overlaps.BLOCK_ROWS, 7])
 def test_components_match_all_pairs(spark, monkeypatch, block_rows):
     """A large group of near copies on either side of the threshold, small ones, and odd rows; in whole and in split blocks."""
-    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(overlaps, "BLOCK_ROWS", block_rows)
     base = prose(1, 120)
     texts = [edited(base, i % 6, i) for i in range(60)]
     texts += [edited(prose(100 + i // 3, 5 + i), i % 3, i) for i in range(60)] + [prose(300 + i, 4 + i % 4) for i in range(40)]
