@@ -179,9 +179,10 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, seed: int = SEED
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).select(columns)
 
-    columns = documents.columns
-    marked = repeated_windows(documents, window, seed)
-    return marked.mapInArrow(rows, documents.schema)
+    # Other columns get names of their own on the way, as the ones that they have may be in use here.
+    columns = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(documents.columns)]
+    named = documents.toDF(*columns)
+    return repeated_windows(named, window, seed).mapInArrow(rows, named.schema).toDF(*documents.columns)
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
