@@ -5,7 +5,7 @@ Each stage takes the documents that the stage before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontamination import leaked_items
@@ -13,17 +13,27 @@ from churnwise.llm.near_dedup import near_duplicates
 from churnwise.llm.packing import pack
 from churnwise.llm.quality import quality_scores
 from churnwise.llm.substring_dedup import without_repeats
-from churnwise.llm.tables import read_table, stored
+from churnwise.llm.tables import free_name, read_table, stored
+
+
+def _row_key() -> Column:
+    """Tells rows apart that share an id or have none. Rows with equal keys have equal texts, and so the same verdict."""
+    return F.concat_ws(":", F.xxhash64("doc_id", "text"), F.hash("text", "doc_id"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose id is not in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` whose row key is not among the ``doc_id`` of ``rejected``."""
+    key = free_name(docs, "row_key")
+    keys = rejected.select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, _row_key()).join(keys, key, "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on all labels, takes for bad ones."""
-    return _without(docs, quality_scores(docs, read_table(spark, data_dir, "labels")).filter("predicted = 0"))
+    keyed = docs.select(_row_key().alias("key"), "doc_id", "text")
+    labels = keyed.select("key", "doc_id").join(read_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    scores = quality_scores(keyed.select(F.col("key").alias("doc_id"), "text"), labels.select(F.col("key").alias("doc_id"), "quality").distinct())
+    return _without(docs, scores.filter("predicted = 0"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,11 +41,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Rows are told apart by a number of their own, as ids can be missing or repeated.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), percent=80)
-    kept = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), percent=80)
+    kept = (numbered.select(F.col(row).alias("row"), "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
+    return numbered.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def repeated_passages_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +57,8 @@ def repeated_passages_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, leaked_items(docs, read_table(spark, data_dir, "benchmark")))
+    keyed = docs.select(_row_key().alias("doc_id"), "text")
+    return _without(docs, leaked_items(keyed, read_table(spark, data_dir, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
