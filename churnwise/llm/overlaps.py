@@ -89,7 +89,7 @@ def linked_in_groups(documents: DataFrame, group: DataFrame, size: int, percent:
     """
     blocks = group.groupBy("pivot").agg(F.ceil(F.greatest(F.count("node") / BLOCK_ROWS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    split = group.join(blocks, "pivot").withColumn("i", own_block)
+    split = stored(group.join(blocks, "pivot").withColumn("i", own_block), "blocks")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     both = [F.lit(True).alias("left"), F.lit(True).alias("right")]
     squares = (split.filter("pivot <> node").select("pivot", "i", F.col("i").alias("j"), "node", "n", *both)
