@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import Layout
+from churnwise.operators.network import Network
 
 LABEL = "Churn"
 PROBABILITY = "churn_probability"
@@ -102,15 +102,9 @@ def random_forest(**overrides) -> RandomForestClassifier:
     return RandomForestClassifier(**{**RANDOM_FOREST, **overrides})
 
 
-def neural_net(num_inputs: int, hidden=NEURAL_NET_HIDDEN, epochs: int = NEURAL_NET_EPOCHS,
-               seed: int = 42) -> MultilayerPerceptronClassifier:
-    """Feed-forward network num_inputs → hidden… → 2 classes.
-
-    Training is full-batch: each iteration is one pass over the training
-    rows, so ``epochs`` iterations are ``epochs`` epochs.
-    """
-    return MultilayerPerceptronClassifier(layers=[num_inputs, *hidden, 2], maxIter=epochs, tol=0.0,
-                                          seed=seed, blockSize=128)
+def neural_net(hidden=NEURAL_NET_HIDDEN, epochs: int = NEURAL_NET_EPOCHS, seed: int = 42, **settings) -> Network:
+    """Feed-forward network inputs → hidden… → class 1, trained in mini-batches."""
+    return Network(hidden, epochs, seed=seed, **settings)
 
 
 def score(df: DataFrame, model: PipelineModel, name: str = PROBABILITY) -> DataFrame:
@@ -121,8 +115,8 @@ def score(df: DataFrame, model: PipelineModel, name: str = PROBABILITY) -> DataF
 
 
 def loss_history(model: PipelineModel) -> list[float]:
-    """Mean training loss per iteration of a network (full-batch, so per epoch)."""
-    return list(model.stages[-1].summary().objectiveHistory)
+    """Mean training loss of a network in each epoch."""
+    return model.stages[-1].getOrDefault("losses")
 
 
 def feature_importance(model: PipelineModel, layout: Layout, k: int = 15) -> list[tuple[int, str, float]]:

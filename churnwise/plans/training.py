@@ -75,7 +75,7 @@ def _estimator(kind: str, layout: FE.Layout, params: dict | None = None):
     if kind == "random_forest":
         return MO.random_forest(**params)
     if kind == "neural_net":
-        return MO.neural_net(len(layout.names), **params)
+        return MO.neural_net(**params)
     raise ValueError(kind)
 
 
@@ -100,7 +100,7 @@ def contents_key(customers: DataFrame, settings) -> str:
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Where the model of one kind for the present rows and parameters is stored."""
     settings = {"boosted_trees": MO.BOOSTED_TREES, "random_forest": MO.RANDOM_FOREST,
-                "neural_net": [MO.NEURAL_NET_HIDDEN, MO.NEURAL_NET_EPOCHS, "population deviation"]}[kind]
+                "neural_net": [MO.NEURAL_NET_HIDDEN, MO.NEURAL_NET_EPOCHS, "mini-batches"]}[kind]
     return work_path(spark, "models", f"{kind}-{contents_key(read_customers(spark, data_dir), settings)}")
 
 
@@ -156,10 +156,7 @@ def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training loss of the network per epoch."""
     _, _, extra = trained_model(spark, data_dir, "neural_net")
-    history = extra.get("loss_history", [])
-    # The first value is the loss before any update; epoch e ends at value e.
-    per_epoch = history[1:] if len(history) > MO.NEURAL_NET_EPOCHS else history
-    rows = [(i + 1, float(v)) for i, v in enumerate(per_epoch[:MO.NEURAL_NET_EPOCHS])]
+    rows = [(i, float(v)) for i, v in enumerate(extra["loss_history"], 1)]
     return spark.createDataFrame(rows, "epoch int, mean_loss double")
 
 
