@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.operators.outlook import expected_revenue
 from churnwise.plans.sqltext import CLEAN_CUSTOMERS_CTE as _C
 from churnwise.session import source_tag, work_path
 from churnwise.sources import customers as CU
@@ -54,6 +55,25 @@ SELECT customerID, {_STATE}, exported_at AS valid_from,
 FROM compared WHERE place = 1 OR state IS DISTINCT FROM earlier"""
 
 
+def expected_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each active customer is expected to pay over the next twelve months, given how long others on the contract stay."""
+    needed = CU.read_customers(spark, data_dir).select("customerID", "Contract", "tenure", "MonthlyCharges", "Churn", "exported_at")
+    return expected_revenue(CU.latest_per_key(needed))
+
+
+EXPECTED_CUSTOMER_REVENUE_SQL = f"""WITH {_C},
+U AS (SELECT * FROM C QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC) = 1),
+T AS (SELECT Contract, tenure, count(*) AS n, sum(Churn) AS d FROM U WHERE tenure IS NOT NULL GROUP BY ALL),
+H AS (SELECT a.Contract, a.tenure, 1 - any_value(a.d) / sum(b.n) AS keep
+      FROM T a JOIN T b ON a.Contract IS NOT DISTINCT FROM b.Contract AND b.tenure >= a.tenure GROUP BY a.Contract, a.tenure),
+K AS (SELECT T.Contract, T.tenure, k, coalesce(product(H.keep), 1) AS stays
+      FROM T CROSS JOIN range(1, 13) r(k)
+      LEFT JOIN H ON H.Contract IS NOT DISTINCT FROM T.Contract AND H.tenure > T.tenure AND H.tenure <= T.tenure + k GROUP BY ALL),
+S AS (SELECT Contract, tenure, max(stays) FILTER (k = 12) AS stay_probability, sum(stays) AS months FROM K GROUP BY ALL)
+SELECT customerID, stay_probability, MonthlyCharges * months AS expected_revenue
+FROM U LEFT JOIN S ON S.Contract IS NOT DISTINCT FROM U.Contract AND S.tenure = U.tenure WHERE Churn = 0"""
+
+
 HOUSEHOLDS_SQL = """SELECT Partner, Dependents, count(*) AS num_customers, sum(Churn) AS num_churned,
        avg(TotalCharges) AS avg_total_charges
 FROM customers GROUP BY Partner, Dependents"""

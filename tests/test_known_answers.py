@@ -129,3 +129,10 @@ def test_standardize(spark):
                                "customerID string, exported_at timestamp, v double")
     got = [r.v_z for r in FE.standardize(df, df, ["v"]).orderBy("customerID").collect()]
     assert got == pytest.approx([-1.224745, 0.0, 1.224745], abs=1e-6)
+
+
+def test_expected_revenue_of_three_customers(spark):
+    from churnwise.operators.outlook import expected_revenue
+    rows = [("a", None, 1, 10.0, 0), ("b", None, 2, 10.0, 1), ("c", None, 2, 10.0, 0), ("d", "x", None, 10.0, 0), ("e", "x", 3, None, 0)]
+    got = expected_revenue(spark.createDataFrame(rows, "customerID string, Contract string, tenure int, MonthlyCharges double, Churn int"))
+    assert sorted(map(tuple, got.collect())) == [("a", 0.5, 60.0), ("c", 1.0, 120.0), ("d", None, None), ("e", 1.0, None)]
