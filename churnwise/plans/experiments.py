@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import experiments as X
-from churnwise.sources.customers import read_customers
+from churnwise.operators.uplift import expected_reduction
+from churnwise.sources.customers import current_customers, read_customers
 from churnwise.sources.tables import read_table
 
 EXPERIMENT = "winback_offer_a"
@@ -26,7 +27,7 @@ def trial_population(spark: SparkSession, data_dir: str, experiment: str | None
             & F.col("churned").isNotNull())
     if experiment is not None:
         keep = keep & (F.col("experiment") == experiment)
-    return trials.where(keep).select("experiment", "customerID", "arm", "churned", "MonthlyCharges").distinct()
+    return trials.where(keep).select("experiment", "customerID", "arm", "churned", "tenure", "MonthlyCharges").distinct()
 
 
 _POPULATION_CTE = """P AS (SELECT DISTINCT experiment, customerID, arm, churned, MonthlyCharges FROM offer_trials
@@ -107,3 +108,11 @@ def retention_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame
     stats = X.two_arm_stats(trial_population(spark, data_dir), covariate="MonthlyCharges")
     return stats.select("control_n", "control_rate", "treatment_n", "treatment_rate", "diff", "ci_low",
                         "ci_high", "chi_square", "chi_p", "t_stat", "t_p", "balance_t", "balance_p")
+
+
+def offer_response_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active month-to-month customers by how much the offer would lower their probability of leaving, as its trial shows."""
+    active = current_customers(spark, data_dir).where((F.col("Churn") == 0) & (F.col("Contract") == MONTH_TO_MONTH))
+    ranked = expected_reduction(trial_population(spark, data_dir), active.select("customerID", "tenure", "MonthlyCharges"),
+                                ["tenure", "MonthlyCharges"])
+    return ranked.select("customerID", "expected_reduction").orderBy(F.desc_nulls_last("expected_reduction"), "customerID")
