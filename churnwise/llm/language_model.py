@@ -31,8 +31,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read_table, stored
+from churnwise.llm.tables import Latest, read_table, stored
 from churnwise.llm.words import RunHasher, mix, slices, split_words
+from churnwise.session import settings
 
 SWEEPS, BURN_IN = 4, 1
 STRENGTH, LETTER_DISCOUNT, LETTER_STRENGTH = 10.0, 0.5, 5.0
@@ -42,6 +43,8 @@ CHUNK_BYTES = 4 << 20
 _END = 0x20  # a byte that no word has: the end of a word, and the letters before its first
 _CONTEXT = 27 + np.arange(256) % 5  # what a context tells letters apart by: a-z, the end, and five kinds of others
 _CONTEXT[97:123], _CONTEXT[_END] = np.arange(1, 27), 0
+# Every step ends in a written table, so what it shuffled is of no more use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _TEXT_END = np.uint64(1)  # the end of a text counts as a word without letters
 
 
@@ -258,6 +261,11 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
     ``n_known`` counts tokens that occur in training texts. Null texts have only
     an end. Perplexity is ``10 ** (-score / n_tokens)``.
     """
+    with settings(documents.sparkSession, _FREE_SHUFFLES):
+        return _scores(documents, held_out, sweeps, burn_in)
+
+
+def _scores(documents: DataFrame, held_out: Column, sweeps: int, burn_in: int) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     chunks = stored(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
         _chunk_rows, f"chunk long, words binary, doc_ids array<{kind}>, " + ", ".join(f"{c} array<{k}>" for c, k in _CHUNK.items())), "chunks")
@@ -276,11 +284,12 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
     sentence_total = SENTENCE_STRENGTH + (customers or 0)
 
     letters, tables, discount = None, float(v), None
+    latest_words, latest_seats = (Latest(documents.sparkSession, name) for name in ("words", "seats"))
     seats = pairs.select("before", "after", "count", F.least("count", F.lit(1)).cast("double").alias("tables"), F.lit(0.0).alias("score"))
     for sweep in range(sweeps):
         # A word's customers are its tables in the restaurants of all words before it.
-        words = stored(vocabulary.select("code", "spelled").join(
-            seats.groupBy(F.col("after").alias("code")).agg(F.sum("tables").alias("customers")), "code"), "words")
+        words = latest_words.store(vocabulary.select("code", "spelled").join(
+            seats.groupBy(F.col("after").alias("code")).agg(F.sum("tables").alias("customers")), "code"))
         total, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
                                        F.count_if(F.col("customers") == 2)).head()
         discount = discount or _discount(once, twice)
@@ -293,8 +302,8 @@ def language_model_scores(documents: DataFrame, held_out: Column, sweeps: int =
         letters = fit_letters(codes, spelt, sweep, letters)
         chances = words.mapInArrow(_word_chances(seating, letters, STRENGTH + discount * tables, total), "after long, chance double")
         contexts = seats.groupBy("before").agg(F.sum("count").alias("total"), F.sum("tables").alias("open"))
-        seats = stored(seats.join(chances, "after").join(contexts, "before").mapInArrow(
-            _pair_sweep(pair_discount, sweep, sweep >= burn_in), "before long, after long, count long, tables double, score double"), "seats")
+        seats = latest_seats.store(seats.join(chances, "after").join(contexts, "before").mapInArrow(
+            _pair_sweep(pair_discount, sweep, sweep >= burn_in), "before long, after long, count long, tables double, score double"))
 
     def scored(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: texts.column(c).combine_chunks() for c in texts.column_names}

@@ -30,6 +30,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Latest:
+    """Keeps the latest of successive intermediate tables of a run and removes the one that it replaces."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the table before it, and read it back."""
+        before, self.path = self.path, shared_folder(self.spark, self.name)
+        df.write.parquet(self.path)
+        if before:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(self.path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores behind it as it takes to differ from all columns."""
     taken = {c.lower() for c in df.columns}
