@@ -142,8 +142,8 @@ _PARSED = pa.schema([*((c, pa.string()) for c in ("record_id", "type", "url", "d
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads, sound = [], []
-        for kind, block, complete, digest in zip(*(batch.column(c).to_pylist() for c in ("type", "block", "complete", "digest"))):
-            head, _, body = block.partition(_END)
+        for kind, blocks, complete, digest in zip(*(batch.column(c).to_pylist() for c in ("type", "blocks", "complete", "digest"))):
+            head, _, body = b"".join(blocks).partition(_END)
             try:
                 payload = dechunked(body) if "chunked" in _headers(head).get("transfer-encoding", "").lower() else body
             except ValueError:
@@ -160,19 +160,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Segments are grouped by the record they continue and put in order. ``sound``
     is false where a record or a segment is missing or cut short, or a response's
-    payload doesn't have its digest. A revisit's digest is that of the page it repeats. A record that is stored twice is returned once.
+    payload doesn't have its digest. A revisit's digest is that of the page it repeats. A page that was
+    archived twice is returned twice.
     """
     kinds = ", ".join(f"{f.name} {k}" for f, k in zip(_PARSED, [*["string"] * 6, "int", "long", "binary", "boolean"]))
     records = (spark.read.text(folder, lineSep=_BETWEEN.decode()).select(F.col("value").cast("binary")).mapInArrow(_parsed, kinds)
                .filter(F.col("type").isin("response", "revisit", "continuation")))
-    whole = records.filter("number is null").select("record_id", "type", "url", "digest", "refers_to", "block", "complete")
-    first = lambda c: F.max(F.when(F.col("number") == 1, F.col(c))).alias(c)
+    heads = ["record_id", "type", "url", "digest", "refers_to"]
+    whole = records.filter("number is null").select(*heads, F.array("block").alias("blocks"), "complete")
+    # Each first segment is a record of its own; repeated ones share the segments that follow.
     parts = (records.filter("number is not null").groupBy(F.coalesce("origin", "record_id").alias("record_id"))
-             .agg(first("type"), first("url"), first("digest"), first("refers_to"), F.max("total").alias("total"),
+             .agg(F.collect_list(F.when(F.col("number") == 1, F.struct(*heads[1:]))).alias("heads"), F.max("total").alias("total"),
                   F.min("complete").alias("complete"), F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts")))
-    joined = (parts.filter("type is not null").withColumn("block", F.expr("aggregate(parts.block, cast('' as binary), (a, b) -> a || b)"))
-              .withColumn("complete", F.expr("complete and coalesce(length(block) = total and parts[size(parts) - 1].number = size(parts), false)"))
-              .select(whole.columns))
+    size = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.length(part["block"]))
+    joined = (parts.withColumn("complete", F.expr("complete and coalesce(parts[size(parts) - 1].number = size(parts), false)")
+                               & F.coalesce(size == F.col("total"), F.lit(False)))
+              .select("record_id", F.inline("heads"), F.col("parts.block").alias("blocks"), "complete"))
     return whole.unionByName(joined).mapInArrow(
         _decoded, "record_id string, type string, url string, digest string, refers_to string, payload binary, sound boolean")
 

@@ -210,6 +210,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert [(r.record_id.split(":")[2], r.refers_to.split(":")[2]) for r in got if r.type == "revisit"] == [("1", "2")]
 
 
+def test_pages_archived_twice_come_back_twice(spark, tmp_path):
+    rows = [(page, url, text) for page, text in ((1, "short"), (2, "long " * 1000)) for url in ("http://a", "http://b")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"), segment_bytes=1000)
+    got = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    assert all(r.sound and r.type == "response" for r in got)
+    assert sorted((int(r.record_id.split(":")[2]), r.url, bytes(r.payload).decode()) for r in got) == rows
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
