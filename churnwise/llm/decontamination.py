@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import read_table
-from churnwise.llm.words import mix, slices, split_words
+from churnwise.llm.words import RunHasher, mix, slices, split_words
 
 LEAST_WORDS, EDITED_SHARE = 8, 0.2
 RECALL, COPIES = 0.999, 4000  # share of copies with the most edits allowed to be found, and how many are tried
@@ -85,12 +85,16 @@ def walks_needed(n_words: int, edits: int, recall: float = RECALL) -> int:
 
 @dataclass
 class ItemIndex:
-    """For each walk the sorted keys of the items' windows, and where each window lies."""
+    """For each walk the sorted keys of the items' windows, and where each window lies; and items to be found as they are.
+
+    ``short`` has, by number of words, the sorted hashes of whole items and the items.
+    """
 
     ids: list
     words: np.ndarray
     first: np.ndarray
     tables: list[tuple[np.ndarray, np.ndarray]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list, texts: list[str | None], share: float = EDITED_SHARE, least_words: int = LEAST_WORDS) -> ItemIndex:
@@ -98,16 +102,21 @@ def index_items(ids: list, texts: list[str | None], share: float = EDITED_SHARE,
     sizes = np.diff(words.first)
     item, starts = window_starts(words.first)
     starts = starts[sizes[item] >= least_words]
-    lengths = np.unique(sizes[sizes >= max(least_words, WINDOW)]).tolist()
+    lengths, short, runs = np.unique(sizes[sizes >= max(least_words, WINDOW)]).tolist(), {}, RunHasher(words.hashes)
+    for size in np.unique(sizes[(sizes > 0) & (sizes < max(least_words, WINDOW))]).tolist():
+        items = np.flatnonzero(sizes == size)
+        codes = runs.runs(words.first[items], words.first[items] + size)
+        order = np.argsort(codes)
+        short[size] = codes[order], items[order]
     if not lengths:
-        return ItemIndex(ids, words.hashes, words.first, [])
+        return ItemIndex(ids, words.hashes, words.first, [], short)
     # The fewer words are left between two edits, the more walks it takes.
     hardest = min(lengths, key=lambda n: ((n - int(n * share)) / (int(n * share) + 1), n))
     tables = []
     for keys in islice(embedding_keys(words.hashes, starts), walks_needed(hardest, int(hardest * share))):
         order = np.argsort(keys)
         tables.append((keys[order], starts[order]))
-    return ItemIndex(ids, words.hashes, words.first, tables)
+    return ItemIndex(ids, words.hashes, words.first, tables, short)
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
@@ -121,6 +130,27 @@ def _filled(codes: np.ndarray) -> np.ndarray:
     return table
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``low`` to below its ``high``, and which range each is from."""
+    sizes = high - low
+    row = np.repeat(np.arange(len(low)), sizes)
+    return row, low[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def short_copies(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, item and the word where it first ends, for each short item that a text has word for word."""
+    runs = RunHasher(words) if index.short else None
+    for size, (codes, items) in index.short.items():
+        starts = np.arange(max(0, len(words) - size + 1))
+        text = np.searchsorted(first, starts, "right") - 1
+        inside = starts + size <= first[text + 1]
+        starts, text = starts[inside], text[inside]
+        own = runs.runs(starts, starts + size)
+        row, nth = _ranges(np.searchsorted(codes, own, "left"), np.searchsorted(codes, own, "right"))
+        found, at = np.unique(np.column_stack([text[row], items[nth]]), axis=0, return_index=True)
+        yield from zip(*found.T.tolist(), (starts[row[at]] + size - first[found[:, 0]]).tolist())
+
+
 def meetings(index: ItemIndex, maybe: list[np.ndarray], words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Rows of text, item and the word where the item would begin, for windows with an equal key."""
     found = [np.empty((0, 3), np.int64)]
@@ -128,9 +158,8 @@ def meetings(index: ItemIndex, maybe: list[np.ndarray], words: np.ndarray, first
     for keys, (known, places), table in zip(embedding_keys(words, starts), index.tables, maybe):
         hits = np.flatnonzero(table[_slots(keys)])
         low, high = np.searchsorted(known, keys[hits], "left"), np.searchsorted(known, keys[hits], "right")
-        rows = np.repeat(hits, high - low)
-        nth = np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        place = places[np.repeat(low, high - low) + nth]
+        rows, nth = _ranges(low, high)
+        rows, place = hits[rows], places[nth]
         item = np.searchsorted(index.first, place, "right") - 1
         found.append(np.column_stack([text[rows], item, starts[rows] - place + index.first[item]]))
     return np.concatenate(found)
@@ -175,7 +204,7 @@ def _leak_rows(index: ItemIndex, share: float, kind: pa.DataType):
                     edits, ends = edit_distances(index.words[index.first[item][:, None] + np.arange(size)], region)
                     ends = at[:, 0] + ends - words.first[text]
                     out += [(int(t), int(j), int(e), int(z)) for t, j, e, z in zip(text, item, edits, ends) if e <= most]
-            best = {}
+            best = {(text, item): (0, end) for text, item, end in short_copies(index, words.hashes, words.first)}
             for text, item, edits, end in out:
                 best[text, item] = min(best.get((text, item), (edits, end)), (edits, end))
             text, item = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
@@ -193,8 +222,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, share: float = EDIT
     words away in inserted, missing or other words; A-Z count as a-z. The least
     distant stretch is reported by the word where it ends. Copies with the most
     edits allowed are found with a chance of ``RECALL`` or more. Items under
-    ``least_words`` words are too common to tell anything and are passed over, and
-    null texts hold nothing.
+    ``least_words`` words have too few for edited copies to be told from other text
+    and are found word for word. Null texts and items without words match nothing.
     """
     spark = documents.sparkSession
     kinds = [d.schema[c].dataType.simpleString() for d, c in ((documents, "doc_id"), (benchmark, "item_id"))]

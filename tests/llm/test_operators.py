@@ -112,6 +112,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 9, 0), (2, 9, 2)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["one", "two three", "Two THREE", "a b c d e f g", "", None, "far off"]
+    texts = ["zero two\tthree one", "one two three two three", "x a b c d e f g", "a b c d e f", "far", "off", None, ""]
+    found = decontamination.leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits, r.ends_at, r.item_words) for r in found.collect()) == [
+        (0, 0, 0, 4, 1), (0, 1, 0, 3, 2), (0, 2, 0, 3, 2), (1, 0, 0, 1, 1), (1, 1, 0, 3, 2), (1, 2, 0, 3, 2), (2, 3, 0, 8, 7)]
+
+
 @pytest.mark.parametrize("share", [0.05, 0.1, 0.2])
 def test_edited_copies_are_found_as_by_comparing_all(spark, share):
     """Made-up copies with edits all over, against the edit distance of every item to every document."""
