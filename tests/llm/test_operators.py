@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnwise.llm import (components, decontamination, fingerprints, html_text, language_model, near_dedup, packing, quality,
@@ -246,3 +247,12 @@ def test_empty_tables(documents):
     none = documents.limit(0)
     assert substring_dedup.removed_words(none).count() == near_dedup.near_duplicates(none).count() == packing.pack(none).count() == 0
     assert language_model.language_model_scores(none, none.doc_id > 0).count() == 0
+
+
+def test_chunks_of_texts_lie_in_files_of_a_few(spark, monkeypatch):
+    kept, store = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda df, *args: kept.append(store(df, *args)) or kept[-1])
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ka lo mi. "), 450_000).alias("text")).coalesce(1)
+    assert language_model.language_model_scores(docs, docs.doc_id < 0, sweeps=2).count() == 3
+    assert kept[0].count() == 3  # each text is a chunk of its own
+    assert max(r["count"] for r in kept[0].groupBy(F.input_file_name()).count().collect()) <= language_model.CHUNKS_PER_FILE
