@@ -256,3 +256,12 @@ def test_chunks_of_texts_lie_in_files_of_a_few(spark, monkeypatch):
     assert language_model.language_model_scores(docs, docs.doc_id < 0, sweeps=2).count() == 3
     assert kept[0].count() == 3  # each text is a chunk of its own
     assert max(r["count"] for r in kept[0].groupBy(F.input_file_name()).count().collect()) <= language_model.CHUNKS_PER_FILE
+
+
+def test_a_large_host_s_repeated_text_is_found_on_all_its_pages(spark):
+    shared, pages = "one notice that only two of the pages show", 300
+    own = [" ".join(f"w{i}x{j}" for j in range(4500)) for i in range(pages)]  # made up, over ten megabytes in all
+    rows = [(i, f"http://large.example/{i}", f"<div>{text}</div>" + f"<div>{shared}</div>" * (i in (3, 250))) for i, text in enumerate(own)]
+    got = by_id(html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)), "page_id")
+    assert shared not in got[3].text and shared not in got[250].text
+    assert got[3].text == own[3] and got[7].text == own[7]
