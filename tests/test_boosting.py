@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,15 @@ def test_trees_do_not_depend_on_how_many_blocks_the_rows_form(people, monkeypatc
     monkeypatch.setattr(boosting, "TREES_KEPT", 3)
     together, _ = train_model(people.repartition(7), "boosted_trees", {"maxIter": 8})
     assert together.stages[-1].getOrDefault("trees") == alone.stages[-1].getOrDefault("trees")
+
+
+def test_below_the_root_only_some_rows_are_added_up(monkeypatch):
+    draw, added = np.random.default_rng(3), []
+    x = draw.integers(0, 40, (5000, 4)).astype(np.float32)  # made up
+    label = (x[:, 0] + x[:, 1] > 30).astype(float)
+    bins = boosting.Bins([boosting.split_points(*np.unique(column, return_counts=True)) for column in x.T])
+    whole = boosting.Bins.sums
+    monkeypatch.setattr(boosting.Bins, "sums", lambda self, packed, node, *rest: added.append(len(node)) or whole(self, packed, node, *rest))
+    block = boosting.Block(bins.pack(x), label, np.arange(5000, dtype=np.uint64), np.zeros(5000))
+    list(boosting.grow(bins, lambda tree: block.sums(bins, tree, 1.0, 1), lambda tree: None, trees=1, depth=4, rate=0.1, features_share=1.0, seed=1))
+    assert added[0] == 5000 and len(added) == 4 and max(added[1:]) < 3500
