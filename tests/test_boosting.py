@@ -52,3 +52,9 @@ def test_below_the_root_only_some_rows_are_added_up(monkeypatch):
     block = boosting.Block(bins.pack(x), label, np.arange(5000, dtype=np.uint64), np.zeros(5000))
     list(boosting.grow(bins, lambda tree: block.sums(bins, tree, 1.0, 1), lambda tree: None, trees=1, depth=4, rate=0.1, features_share=1.0, seed=1))
     assert added[0] == 5000 and len(added) == 4 and max(added[1:]) < 3500
+
+
+def test_columns_with_as_many_levels_share_a_stage(people):
+    more = people.withColumns({"Partner": F.col("PaymentMethod"), "Contract": F.col("PaymentMethod")})
+    model, _ = train_model(more, "boosted_trees", {"maxIter": 2})
+    assert sum(type(stage).__name__ == "StringIndexerModel" for stage in model.stages) == 1
